@@ -144,3 +144,101 @@ def assemble(df: DataFrame, numeric: Sequence[str], output: str = "features") ->
     """Vector of the given double columns (nulls must already be imputed)."""
     va = VectorAssembler(inputCols=list(numeric), outputCol=output, handleInvalid="keep")
     return va.transform(df)
+
+
+class FittedEncoder:
+    """Train-fitted encoding of a labelled feature table into one vector per row.
+
+    Numeric columns are median-imputed; target-routed categorical columns are
+    replaced by their train fraud rate (0 when unseen or null); one-hot columns
+    are mode-imputed and expanded over their train vocabulary. The fitted
+    values are small tables: one row per column, or per column and category
+    (fewer than 50 categories by routing). They are read to the driver only to
+    build the projection.
+    """
+
+    def __init__(self, numeric, medians, target_cols, rates, onehot_slots, onehot_modes, scale=None, rare=None):
+        self.numeric = list(numeric)
+        self.medians = dict(medians)
+        self.target_cols = list(target_cols)
+        self.rates = rates
+        self.onehot_slots = onehot_slots  # column -> list of (slot, category)
+        self.onehot_modes = dict(onehot_modes)
+        self.scale = scale
+        self.rare = dict(rare or {})  # column -> categories pooled into the infrequent slot
+
+    @property
+    def feature_names(self) -> list[str]:
+        names = [c for c in self.numeric if c in self.medians]
+        names += [f"{c}_target_encoded" for c in self.target_cols]
+        for c, slots in self.onehot_slots.items():
+            names += [f"{c}_{cat}" for _, cat in slots]
+        return names
+
+    def transform(self, df: DataFrame, key: str = roles.KEY, keep: Sequence[str] = (),
+                  output: str = "features") -> DataFrame:
+        cols = {}
+        for c in self.numeric:
+            if c in self.medians:
+                x = F.col(f"`{c}`").cast("double")
+                x = F.when(x.isNull() | F.isnan(x), F.lit(self.medians[c])).otherwise(x)
+                if self.scale and c in self.scale:
+                    mean, sd = self.scale[c]
+                    x = (x - F.lit(mean)) / F.lit(sd)
+                cols[c] = x
+        out = df
+        for c in self.target_cols:
+            r = self.rates.where(F.col("column_name") == c).select(
+                F.col("value").alias(f"_tv_{c}"), F.col("rate").alias(f"_tr_{c}"))
+            out = out.join(r, out[f"`{c}`"].cast("string") == r[f"_tv_{c}"], "left")
+            cols[f"{c}_target_encoded"] = F.coalesce(F.col(f"_tr_{c}"), F.lit(0.0))
+        for c, slots in self.onehot_slots.items():
+            v = F.coalesce(F.col(f"`{c}`").cast("string"), F.lit(self.onehot_modes.get(c)))
+            frequent = [cat for _, cat in slots if cat != INFREQUENT]
+            for _, cat in slots:
+                if cat == INFREQUENT:
+                    hit = v.isNotNull() & ~v.isin(*frequent) & v.isin(*self.rare.get(c, []))
+                else:
+                    hit = v == F.lit(cat)
+                cols[f"{c}_{cat}"] = F.when(hit, F.lit(1.0)).otherwise(F.lit(0.0))
+        names = self.feature_names
+        # Positional column names: category text may differ only in letter case,
+        # which Spark column names do not distinguish.
+        slots = [f"_f{i}" for i in range(len(names))]
+        wide = out.select(key, *keep, *[cols[n].alias(s) for n, s in zip(names, slots)])
+        return assemble(wide, slots, output).select(key, *keep, output)
+
+
+def fit_encoder(train: DataFrame, label: str = roles.LABEL, exact_median: bool = True,
+                scale: bool = False, excluded: Sequence[str] = EXCLUDED) -> FittedEncoder:
+    """Fit the encoding on train rows: column roles, routes, medians, rates, vocabularies."""
+    role_rows = column_roles(train.schema, excluded)
+    numeric = [c for c, _, r in role_rows if r == "numeric"]
+    categorical = [c for c, _, r in role_rows if r == "categorical"]
+    routes = {r["column_name"]: r["route"] for r in cardinality_routes(train, categorical).collect()} \
+        if categorical else {}
+    target_cols = [c for c in categorical if routes.get(c) == "target"]
+    onehot_cols = [c for c in categorical if routes.get(c) == "one_hot"]
+    med = {r["column_name"]: r["fill"] for r in medians(train, numeric, exact_median).collect()} if numeric else {}
+    rates = target_rates(train, target_cols, label) if target_cols else train.sparkSession.createDataFrame(
+        [], "column_name string, value string, rate double")
+    mode_fill = {r["column_name"]: r["fill"] for r in modes(train, onehot_cols).collect()} if onehot_cols else {}
+    slots: dict = {}
+    rare: dict = {}
+    if onehot_cols:
+        keepc = [c for c in onehot_cols]
+        imputed = impute_long(train, modes(train, onehot_cols), keepc, [], cast="string")
+        vocab = one_hot_slots(imputed).orderBy("column_name", "slot").collect()
+        for r in vocab:
+            slots.setdefault(r["column_name"], []).append((r["slot"], r["category"]))
+        counts = imputed.groupBy("column_name", "value").count().where(
+            F.col("count") < MIN_CATEGORY_COUNT).collect()
+        for r in counts:
+            rare.setdefault(r["column_name"], []).append(r["value"])
+    scale_stats = None
+    if scale and med:
+        kept = [c for c in numeric if c in med]
+        imp = impute_long(train, train.sparkSession.createDataFrame(list(med.items()), "column_name string, fill double"),
+                          kept, [], cast="double")
+        scale_stats = {r["column_name"]: (r["mean"], r["sd"]) for r in scaling_stats(imp).collect()}
+    return FittedEncoder(numeric, med, target_cols, rates, slots, mode_fill, scale_stats, rare)

@@ -13,9 +13,34 @@ from pyspark.sql import functions as F
 from fraudlens import roles
 from fraudlens.functions import parsing as P
 from fraudlens.operators import dedup, splits
-from fraudlens.session import read_table
+from fraudlens.session import cut_lineage, read_table
 from fraudlens.sources import feed
 
+# Derived tables reused by many jobs (the labelled table and its split) are
+# materialised once per session and tables folder in the shared checkpoint
+# folder, like a team's intermediate tables. Call clear_cache() after the
+# input tables change.
+_MATERIALISED: dict = {}
+
+
+def clear_cache() -> None:
+    _MATERIALISED.clear()
+
+
+def memo(spark: SparkSession, tables_dir: str, name: str, build):
+    """Build an input once per session and tables folder (see clear_cache)."""
+    key = (id(spark), tables_dir, name)
+    if key not in _MATERIALISED:
+        _MATERIALISED[key] = build()
+    return _MATERIALISED[key]
+
+
+def materialised(spark: SparkSession, tables_dir: str, name: str, build) -> DataFrame:
+    key = (id(spark), tables_dir, name)
+    if key not in _MATERIALISED:
+        _MATERIALISED[key] = cut_lineage(build())
+    return _MATERIALISED[key]
+
 
 def raw_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "bank_transactions")
@@ -40,7 +65,7 @@ def typed_cases(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def kept_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Latest delivered version of each transaction key, raw text values, plus ``versions``."""
-    return dedup.latest_version(raw_transactions(spark, tables_dir))
+    return materialised(spark, tables_dir, "kept_raw", lambda: dedup.latest_version(raw_transactions(spark, tables_dir)))
 
 
 def kept_raw_parsed(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -57,7 +82,8 @@ def kept_raw_parsed(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def labeled(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One labelled, typed row per transaction key (post-investigation columns dropped)."""
-    return dedup.labeled_transactions(typed_transactions(spark, tables_dir), typed_cases(spark, tables_dir))
+    return materialised(spark, tables_dir, "labeled", lambda: dedup.labeled_transactions(
+        typed_transactions(spark, tables_dir), typed_cases(spark, tables_dir)))
 
 
 def labeled_with_amount(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -66,7 +92,8 @@ def labeled_with_amount(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def temporal(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The labelled table with ``rank_in_class`` and the temporal ``split``."""
-    return splits.temporal_split(labeled_with_amount(spark, tables_dir))
+    return materialised(spark, tables_dir, "temporal",
+                        lambda: splits.temporal_split(labeled_with_amount(spark, tables_dir)))
 
 
 def raw_entities(spark: SparkSession, tables_dir: str) -> DataFrame:
