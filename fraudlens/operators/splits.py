@@ -187,6 +187,9 @@ def class_balance(df: DataFrame, label: str = roles.LABEL, split: str = "split")
         F.count_if(F.col(label) == 0).alias("negatives"),
     ]
     per = df.groupBy(split).agg(*aggs)
+    names = df.sparkSession.createDataFrame([(s,) for s in roles.SPLITS], f"{split} string")
+    # Every split appears, with zero rows when it is empty.
+    per = names.join(per, split, "full").fillna(0, ["rows", "positives", "negatives"])
     total = df.agg(*aggs).select(F.lit("all").alias(split), "rows", "positives", "negatives")
     out = per.unionByName(total)
     return out.withColumn("positive_rate", F.try_divide(F.col("positives").cast("double"), F.col("rows")))
