@@ -27,48 +27,44 @@ def strip(c) -> Column:
     return F.regexp_replace(_col(c).cast("string"), _EDGE_SPACE, "")
 
 
-def _part(s: Column, pattern: str, idx: int) -> Column:
-    return F.regexp_extract(s, pattern, idx).cast("int")
+def _field(parts: Column, i: int) -> Column:
+    return F.get(parts, i).cast("int")
 
 
 def text_timestamp(c) -> Column:
     """Zone-less timestamp from ``yyyy-MM-dd HH:mm:ss`` or ``yyyy/MM/dd HH:mm`` text.
 
     Each value is parsed on its own; impossible days or times (such as
-    ``0000-00-00 00:00:00``) and any other text give null.
+    ``0000-00-00 00:00:00``) and any other text give null. The shape is
+    checked once with a pattern and the fields are cut with one split, which
+    keeps the generated code small for wide feeds.
     """
     s = strip(c)
-    full = F.try_make_timestamp_ntz(
-        _part(s, _TS_SECONDS, 1), _part(s, _TS_SECONDS, 2), _part(s, _TS_SECONDS, 3),
-        _part(s, _TS_SECONDS, 4), _part(s, _TS_SECONDS, 5), _part(s, _TS_SECONDS, 6),
+    parts = (
+        F.when(s.rlike(_TS_SECONDS), F.split(s, "[-: ]"))
+        .when(s.rlike(_TS_MINUTES), F.split(s, "[/: ]"))
     )
-    short = F.try_make_timestamp_ntz(
-        _part(s, _TS_MINUTES, 1), _part(s, _TS_MINUTES, 2), _part(s, _TS_MINUTES, 3),
-        _part(s, _TS_MINUTES, 4), _part(s, _TS_MINUTES, 5), F.lit(0),
-    )
-    return (
-        F.when(s.rlike(_TS_SECONDS), full)
-        .when(s.rlike(_TS_MINUTES), short)
-        .otherwise(F.lit(None).cast("timestamp_ntz"))
+    return F.try_make_timestamp_ntz(
+        _field(parts, 0), _field(parts, 1), _field(parts, 2), _field(parts, 3), _field(parts, 4),
+        F.coalesce(_field(parts, 5), F.lit(0)),
     )
 
 
-def _calendar_date(s: Column, pattern: str) -> Column:
-    ts = F.try_make_timestamp_ntz(
-        _part(s, pattern, 1), _part(s, pattern, 2), _part(s, pattern, 3), F.lit(0), F.lit(0), F.lit(0)
-    )
+def _calendar_date(s: Column, pattern: str, starts: tuple[int, int, int]) -> Column:
+    y, m, d = (F.substring(s, i, n).cast("int") for i, n in zip(starts, (4, 2, 2)))
+    ts = F.try_make_timestamp_ntz(y, m, d, F.lit(0), F.lit(0), F.lit(0))
     return F.when(s.rlike(pattern), ts.cast("date")).otherwise(F.lit(None).cast("date"))
 
 
 def int_date(c) -> Column:
     """Date from a ``yyyyMMdd`` integer (or its text): exactly 8 digits forming a real day."""
     s = strip(c)
-    return _calendar_date(s, _YYYYMMDD)
+    return _calendar_date(s, _YYYYMMDD, (1, 5, 7))
 
 
 def text_date(c) -> Column:
     """Date from ``yyyy-MM-dd`` text; anything else is null."""
-    return _calendar_date(strip(c), _DAY)
+    return _calendar_date(strip(c), _DAY, (1, 6, 9))
 
 
 def integer(c, to: str = "bigint") -> Column:
@@ -77,7 +73,7 @@ def integer(c, to: str = "bigint") -> Column:
     Non-zero fractions, letters and empty text give null; no range check.
     """
     s = strip(c)
-    whole = F.regexp_extract(s, r"^([+-]?[0-9]+)", 1)
+    whole = F.substring_index(s, ".", 1)
     return F.when(s.rlike(_INTEGRAL), whole.try_cast(to)).otherwise(F.lit(None).cast(to))
 
 
