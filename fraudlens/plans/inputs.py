@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from fraudlens import roles
 from fraudlens.functions import parsing as P
 from fraudlens.operators import dedup, splits
-from fraudlens.session import cut_lineage, read_table
+from fraudlens.session import cut_lineage, read_table, spread
 from fraudlens.sources import feed
 
 # Derived tables reused by many jobs (the labelled table and its split) are
@@ -43,11 +43,15 @@ def materialised(spark: SparkSession, tables_dir: str, name: str, build) -> Data
 
 
 def raw_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "bank_transactions")
+    return spread(read_table(spark, tables_dir, "bank_transactions"))
 
 
 def raw_cases(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "case_outcomes")
+    return spread(read_table(spark, tables_dir, "case_outcomes"))
+
+
+def model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return spread(read_table(spark, tables_dir, "model_scores"))
 
 
 def dictionary(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -26,6 +26,19 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over every core when its files give fewer splits than cores.
+
+    A feed delivered as a few large row groups is otherwise parsed by a few
+    tasks while the other cores wait. On large tables the scan already has
+    many more splits than cores and this adds nothing (no shuffle).
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and job outputs.
 
@@ -55,7 +68,13 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise a DataFrame in reliable storage so lost executors do not force
-    a recomputation of its whole lineage."""
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Materialise a DataFrame as a Parquet table in the shared folder and read it
+    back, so lost executors do not force a recomputation of its whole lineage.
+
+    The rows are computed once (an RDD checkpoint runs a second job over
+    them), and later readers of the table prune columns and push filters
+    into the scan.
+    """
+    path = new_output_dir(df.sparkSession, "stage")
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)
