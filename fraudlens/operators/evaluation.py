@@ -186,9 +186,8 @@ def precision_recall_at_k(scored: DataFrame, fractions: Sequence[float] = (0.01,
     """Precision and recall among exactly the top k = max(1, int(n*f)) rows (ties by key)."""
     r = ranked(scored, [F.col("score").desc(), F.col(key).asc()], groups, "_r")
     totals = scored.groupBy(*groups).agg(F.count(F.lit(1)).alias("_n"), F.count_if(F.col(label) == 1).alias("_P"))
-    fr = scored.sparkSession.createDataFrame([(float(f),) for f in fractions], "fraction double")
-    # Groups x fractions: a handful of rows.
-    ks = totals.join(F.broadcast(fr), how="cross").withColumn(
+    # One row per group and requested fraction.
+    ks = totals.withColumn("fraction", F.explode(F.array(*[F.lit(float(f)) for f in fractions]))).withColumn(
         "k", F.greatest(F.lit(1), F.floor(F.col("_n").cast("double") * F.col("fraction"))).cast("bigint")
     )
     hits = r.join(F.broadcast(ks), on=list(groups), how="inner").where(F.col("_r") <= F.col("k"))

@@ -122,10 +122,9 @@ def exact_quantiles(
     cum = running_sums(counts, [F.col(value_col).asc()], {"_cum": F.col("_cnt")}, group_cols)
     cum = cum.withColumn("_before", F.col("_cum") - F.col("_cnt"))
     totals = cum.groupBy(*group_cols).agg(F.max("_cum").alias("_total"))
-    spark = df.sparkSession
-    qs = spark.createDataFrame([(float(p),) for p in percents], "p double").withColumn("q", F.col("p") / 100.0)
-    # Pair every group total with the few requested probabilities (broadcast, tiny).
-    targets = totals.join(F.broadcast(qs), how="cross")
+    # One row per group total and requested percentile.
+    targets = totals.withColumn("p", F.explode(F.array(*[F.lit(float(p)) for p in percents])))
+    targets = targets.withColumn("q", F.col("p") / 100.0)
     targets = targets.withColumns(
         {
             "_pos": (F.col("_total") - 1).cast("double") * F.col("q"),
