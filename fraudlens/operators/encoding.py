@@ -23,6 +23,8 @@ LOW_CARDINALITY = 50
 HIGH_CARDINALITY = 500
 MIN_CATEGORY_COUNT = 10
 INFREQUENT = "infrequent"
+# Largest fitted per-value table that is broadcast to every task.
+BROADCAST_ROWS = 1_000_000
 
 EXCLUDED = (roles.LABEL, roles.FLAG, roles.KEY, *roles.ENTITIES, *roles.ID_LIKE)
 
@@ -157,7 +159,8 @@ class FittedEncoder:
     build the projection.
     """
 
-    def __init__(self, numeric, medians, target_cols, rates, onehot_slots, onehot_modes, scale=None, rare=None):
+    def __init__(self, numeric, medians, target_cols, rates, onehot_slots, onehot_modes, scale=None, rare=None,
+                 rate_sizes=None):
         self.numeric = list(numeric)
         self.medians = dict(medians)
         self.target_cols = list(target_cols)
@@ -166,6 +169,7 @@ class FittedEncoder:
         self.onehot_modes = dict(onehot_modes)
         self.scale = scale
         self.rare = dict(rare or {})  # column -> categories pooled into the infrequent slot
+        self.rate_sizes = dict(rate_sizes or {})  # column -> exact number of train values with a rate
 
     @property
     def feature_names(self) -> list[str]:
@@ -190,6 +194,10 @@ class FittedEncoder:
         for c in self.target_cols:
             r = self.rates.where(F.col("column_name") == c).select(
                 F.col("value").alias(f"_tv_{c}"), F.col("rate").alias(f"_tr_{c}"))
+            # A rate table has one row per distinct train value; it is broadcast
+            # only when that exact count is known to be small, else joined by key.
+            if self.rate_sizes.get(c, BROADCAST_ROWS + 1) <= BROADCAST_ROWS:
+                r = F.broadcast(r)
             out = out.join(r, out[f"`{c}`"].cast("string") == r[f"_tv_{c}"], "left")
             cols[f"{c}_target_encoded"] = F.coalesce(F.col(f"_tr_{c}"), F.lit(0.0))
         for c, slots in self.onehot_slots.items():
@@ -215,8 +223,9 @@ def fit_encoder(train: DataFrame, label: str = roles.LABEL, exact_median: bool =
     role_rows = column_roles(train.schema, excluded)
     numeric = [c for c, _, r in role_rows if r == "numeric"]
     categorical = [c for c, _, r in role_rows if r == "categorical"]
-    routes = {r["column_name"]: r["route"] for r in cardinality_routes(train, categorical).collect()} \
-        if categorical else {}
+    route_rows = cardinality_routes(train, categorical).collect() if categorical else []
+    routes = {r["column_name"]: r["route"] for r in route_rows}
+    distinct = {r["column_name"]: r["distinct_values"] for r in route_rows}
     target_cols = [c for c in categorical if routes.get(c) == "target"]
     onehot_cols = [c for c in categorical if routes.get(c) == "one_hot"]
     med = {r["column_name"]: r["fill"] for r in medians(train, numeric, exact_median).collect()} if numeric else {}
@@ -226,19 +235,40 @@ def fit_encoder(train: DataFrame, label: str = roles.LABEL, exact_median: bool =
     slots: dict = {}
     rare: dict = {}
     if onehot_cols:
-        keepc = [c for c in onehot_cols]
-        imputed = impute_long(train, modes(train, onehot_cols), keepc, [], cast="string")
-        vocab = one_hot_slots(imputed).orderBy("column_name", "slot").collect()
-        for r in vocab:
-            slots.setdefault(r["column_name"], []).append((r["slot"], r["category"]))
-        counts = imputed.groupBy("column_name", "value").count().where(
-            F.col("count") < MIN_CATEGORY_COUNT).collect()
-        for r in counts:
-            rare.setdefault(r["column_name"], []).append(r["value"])
+        fills = train.sparkSession.createDataFrame(list(mode_fill.items()), "column_name string, fill string")
+        imputed = impute_long(train, fills, onehot_cols, [], cast="string")
+        # One-hot columns have fewer than 50 train values by routing, so the
+        # per-value counts are a small table; slots and rare values come from it.
+        counts = imputed.where(F.col("value").isNotNull()).groupBy("column_name", "value").agg(
+            F.count(F.lit(1)).alias("n")).collect()
+        slots, rare = vocabularies([(r["column_name"], r["value"], r["n"]) for r in counts])
     scale_stats = None
     if scale and med:
         kept = [c for c in numeric if c in med]
         imp = impute_long(train, train.sparkSession.createDataFrame(list(med.items()), "column_name string, fill double"),
                           kept, [], cast="double")
         scale_stats = {r["column_name"]: (r["mean"], r["sd"]) for r in scaling_stats(imp).collect()}
-    return FittedEncoder(numeric, med, target_cols, rates, slots, mode_fill, scale_stats, rare)
+    sizes = {r: distinct[r] for r in target_cols}
+    return FittedEncoder(numeric, med, target_cols, rates, slots, mode_fill, scale_stats, rare, sizes)
+
+
+def vocabularies(counts: Sequence[tuple[str, str, int]]) -> tuple[dict, dict]:
+    """Slots and pooled rare values per column from (column, value, train count) rows.
+
+    Values seen at least 10 times get one slot each in binary string order;
+    if any value is rarer, one last ``infrequent`` slot is shared by them.
+    Matches :func:`one_hot_slots`.
+    """
+    by_col: dict = {}
+    for c, v, n in counts:
+        by_col.setdefault(c, []).append((v, n))
+    slots: dict = {}
+    rare: dict = {}
+    for c, vals in by_col.items():
+        frequent = sorted((v for v, n in vals if n >= MIN_CATEGORY_COUNT), key=lambda v: v.encode("utf-8"))
+        rare_vals = [v for v, n in vals if n < MIN_CATEGORY_COUNT]
+        slots[c] = [(i, v) for i, v in enumerate(frequent)]
+        if rare_vals:
+            slots[c].append((len(frequent), INFREQUENT))
+            rare[c] = rare_vals
+    return slots, rare
