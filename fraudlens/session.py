@@ -33,10 +33,13 @@ def spread(df: DataFrame) -> DataFrame:
     tasks while the other cores wait. On large tables the scan already has
     many more splits than cores and this adds nothing (no shuffle).
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) keep the scan as it is.
+        return df
+    return df.repartition(cores) if splits < cores else df
 
 
 def shared_dir(spark: SparkSession) -> str:
