@@ -1,8 +1,8 @@
 """Shared inputs of the jobs: typed tables, the labelled table and its splits.
 
 Each function reads the raw tables from ``tables_dir`` and returns a lazy
-DataFrame; jobs that reuse an input many times cut its lineage with a
-checkpoint in the cluster's shared folder.
+DataFrame; jobs that reuse an input many times cut its lineage by writing it
+as a Parquet table in the cluster's shared folder and reading it back.
 """
 
 from __future__ import annotations

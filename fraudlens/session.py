@@ -64,12 +64,6 @@ def new_output_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/fraudlens/{job}/{uuid.uuid4().hex}"
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Make ``DataFrame.checkpoint`` use the configured shared folder."""
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(shared_dir(spark) + "/rdd-checkpoints")
-
-
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise a DataFrame as a Parquet table in the shared folder and read it
     back, so lost executors do not force a recomputation of its whole lineage.
