@@ -8,8 +8,11 @@ key, so one dominant group is spread over many tasks). Each task numbers its
 rows locally; a small table of per-(partition, group) counts or sums gives
 each slice its offset. Its size is bounded by partitions + groups.
 
-The order must be total (end it with a unique key): that makes every
-recomputation of a slice, e.g. after an executor loss, give the same numbers.
+The numbered rows are written once and read back. Range bounds are sampled, so
+a second run of the same shuffle may cut the order elsewhere; offsets and rows
+must therefore come from one stored copy.
+
+The order must be total (end it with a unique key) for repeatable ranks.
 """
 
 from __future__ import annotations
@@ -19,6 +22,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fraudlens.session import cut_lineage
+
 _LOCAL_BITS = 33
 _LOCAL_MASK = (1 << _LOCAL_BITS) - 1
 
@@ -31,9 +36,9 @@ def _numbered(df: DataFrame, group_cols: Sequence[str], order: Sequence[Column])
     keys = [F.col(g).asc_nulls_first() for g in group_cols] + list(order)
     ordered = df.repartitionByRange(*keys).sortWithinPartitions(*keys)
     mid = F.monotonically_increasing_id()
-    return ordered.withColumn("_mid", mid).withColumns(
+    return cut_lineage(ordered.withColumn("_mid", mid).withColumns(
         {"_pid": F.shiftright("_mid", _LOCAL_BITS), "_loc": F.col("_mid").bitwiseAND(F.lit(_LOCAL_MASK))}
-    )
+    ).drop("_mid"))
 
 
 def _slice_offsets(numbered: DataFrame, group_cols: Sequence[str], sums: dict[str, Column]) -> DataFrame:
@@ -71,7 +76,7 @@ def ranked(
     slices = _slice_offsets(numbered, group_cols, {})
     out = _join_slices(numbered, slices, group_cols)
     pos = F.col("_off") + (F.col("_loc") - F.col("_first_loc")) + F.lit(1)
-    return out.withColumn(name, pos.cast("bigint")).drop("_mid", "_pid", "_loc", "_off", "_first_loc")
+    return out.withColumn(name, pos.cast("bigint")).drop("_pid", "_loc", "_off", "_first_loc")
 
 
 def running_sums(
@@ -97,7 +102,7 @@ def running_sums(
     if rank_name:
         adds[rank_name] = (F.col("_off") + (F.col("_loc") - F.col("_first_loc")) + F.lit(1)).cast("bigint")
     out = out.withColumns(adds)
-    drop = ["_mid", "_pid", "_loc", "_off", "_first_loc"] + [f"_v_{k}" for k in sums] + [f"_o_{k}" for k in sums]
+    drop = ["_pid", "_loc", "_off", "_first_loc"] + [f"_v_{k}" for k in sums] + [f"_o_{k}" for k in sums]
     return out.drop(*drop)
 
 

@@ -13,33 +13,33 @@ from pyspark.sql import functions as F
 from fraudlens import roles
 from fraudlens.functions import parsing as P
 from fraudlens.operators import dedup, splits
-from fraudlens.session import cut_lineage, read_table, spread
+from fraudlens.session import cut_lineage, folder_state, read_table, spread
 from fraudlens.sources import feed
 
 # Derived tables reused by many jobs (the labelled table and its split) are
-# materialised once per session and tables folder in the shared checkpoint
-# folder, like a team's intermediate tables. Call clear_cache() after the
-# input tables change.
+# materialised once per session and state of the tables folder in the shared
+# checkpoint folder, like a team's intermediate tables: new or rewritten input
+# files lead to new derived tables.
 _MATERIALISED: dict = {}
 
 
+# Forget what was derived, so the next job derives it anew (for timings).
 def clear_cache() -> None:
     _MATERIALISED.clear()
 
 
 def memo(spark: SparkSession, tables_dir: str, name: str, build):
-    """Build an input once per session and tables folder (see clear_cache)."""
+    """Build an input once per session and state of the tables folder."""
     key = (id(spark), tables_dir, name)
-    if key not in _MATERIALISED:
-        _MATERIALISED[key] = build()
-    return _MATERIALISED[key]
+    state = folder_state(spark, tables_dir)
+    if _MATERIALISED.get(key, (None,))[0] != state:
+        _MATERIALISED[key] = (state, build())
+    return _MATERIALISED[key][1]
 
 
 def materialised(spark: SparkSession, tables_dir: str, name: str, build) -> DataFrame:
-    key = (id(spark), tables_dir, name)
-    if key not in _MATERIALISED:
-        _MATERIALISED[key] = cut_lineage(build())
-    return _MATERIALISED[key]
+    """As ``memo``, for a table: written to the shared folder and read back."""
+    return memo(spark, tables_dir, name, lambda: cut_lineage(build()))
 
 
 def raw_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:

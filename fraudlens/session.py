@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import atexit
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -45,17 +47,19 @@ def spread(df: DataFrame) -> DataFrame:
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and job outputs.
 
-    Read from ``spark.checkpoint.dir`` (or the context's checkpoint folder);
-    jobs never fall back to a machine-local folder.
+    Read from ``spark.checkpoint.dir`` (or the context's checkpoint folder).
+    Only a session in one local machine without either gets a scratch folder;
+    a cluster must name one, since its executors don't see each other's disks.
     """
-    base = spark.conf.get("spark.checkpoint.dir", None)
+    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not base:
-        base = spark.sparkContext.getCheckpointDir()
-    if not base:
-        raise RuntimeError(
-            "No shared folder configured: set spark.checkpoint.dir (or "
-            "SparkContext.setCheckpointDir) to a folder every executor can reach."
-        )
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "No shared folder configured: set spark.checkpoint.dir (or "
+                "SparkContext.setCheckpointDir) to a folder every executor can reach."
+            )
+        base = tempfile.mkdtemp(prefix="fraudlens-")
+        spark.sparkContext.setCheckpointDir(base)
     return base.rstrip("/")
 
 
@@ -64,14 +68,50 @@ def new_output_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/fraudlens/{job}/{uuid.uuid4().hex}"
 
 
+# Staged tables that this process wrote and has not removed yet.
+_STAGED: list[str] = []
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise a DataFrame as a Parquet table in the shared folder and read it
     back, so lost executors do not force a recomputation of its whole lineage.
 
     The rows are computed once (an RDD checkpoint runs a second job over
     them), and later readers of the table prune columns and push filters
-    into the scan.
+    into the scan. The table lives until ``release_staged`` or the end of the
+    process.
     """
     path = new_output_dir(df.sparkSession, "stage")
+    _STAGED.append(path)
     df.write.mode("errorifexists").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def release_staged(spark: SparkSession) -> int:
+    """Remove every staged table that this process wrote; call it once their results are written.
+
+    Returns the number of tables removed.
+    """
+    removed = 0
+    while _STAGED:
+        path = spark._jvm.org.apache.hadoop.fs.Path(_STAGED.pop())
+        removed += path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+    return removed
+
+
+@atexit.register
+def _release_at_exit() -> None:
+    spark = SparkSession.getActiveSession() if _STAGED else None
+    if spark is not None and spark.sparkContext._jsc is not None:
+        release_staged(spark)
+
+
+def folder_state(spark: SparkSession, folder: str) -> int:
+    """A number that changes when files under a folder are added, removed or rewritten."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    files = path.getFileSystem(spark._jsc.hadoopConfiguration()).listFiles(path, True)
+    state = []
+    while files.hasNext():
+        f = files.next()
+        state.append((f.getPath().toString(), f.getLen(), f.getModificationTime()))
+    return hash(tuple(sorted(state)))
