@@ -5,7 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fraudlens.llm import decontamination, mixing, near_duplicates, quality_rules, secret_scan, token_counts
+from fraudlens.llm import (
+    decontamination,
+    language_model,
+    mixing,
+    near_duplicates,
+    quality_rules,
+    secret_scan,
+    token_counts,
+)
 from fraudlens.session import cut_lineage, read_table
 
 
@@ -56,3 +64,16 @@ def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fingerprint of every document and the group of near duplicates that it belongs to."""
     groups = near_duplicates.duplicate_groups(read_table(spark, tables_dir, "documents"))
     return groups.select("doc_id", F.lpad(F.lower(F.hex("bits")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def held_out(part: int):
+    """True for the documents whose labels or texts nothing is learnt from: one in ``part`` by the CRC of their id."""
+    return F.crc32(F.col("doc_id").cast("string")) % part == 0
+
+
+def document_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log probability of every document under an n-gram model of nine tenths of them."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", held_out(10).alias("held_out"), "text")
+    model, counts = language_model.train(docs.where("not held_out"))
+    scored = language_model.score(docs, model, counts).withColumn("train_tokens", F.lit(model.total).cast("bigint"))
+    return scored.select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
