@@ -123,3 +123,9 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, min_words: int = 1
         hits = every.where(F.size("items") > 0).groupBy("row").agg(F.sort_array(F.flatten(F.collect_set("items"))).alias("_items"))
         found = [found[0].drop("items").join(hits, "row", "left").withColumn("items", F.coalesce("_items", F.array()))]
     return found[0].select("doc_id", (F.size("items") > 0).alias("contaminated"), "items")
+
+
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """Documents without any benchmark passage; their columns stay as they are."""
+    gone = benchmark_overlaps(docs, benchmark).where("contaminated").select(F.col("doc_id").alias("_gone")).distinct()
+    return docs.join(gone, docs["doc_id"] == gone["_gone"], "left_anti")

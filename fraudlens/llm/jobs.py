@@ -10,9 +10,12 @@ from fraudlens.llm import (
     language_model,
     mixing,
     near_duplicates,
+    preference_quality,
     quality_rules,
     secret_scan,
+    surrogates,
     token_counts,
+    toxicity,
 )
 from fraudlens.session import cut_lineage, read_table
 
@@ -77,3 +80,31 @@ def document_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
     model, counts = language_model.train(docs.where("not held_out"))
     scored = language_model.score(docs, model, counts).withColumn("train_tokens", F.lit(model.total).cast("bigint"))
     return scored.select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def _labelled(spark: SparkSession, tables_dir: str, label: str) -> tuple[DataFrame, DataFrame]:
+    """All documents with their ``held_out`` mark, and the labels of those that aren't held out."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", held_out(5).alias("held_out"), "text")
+    labels = read_table(spark, tables_dir, "labels").where(~held_out(5)).select("doc_id", F.col(label).alias("label"))
+    return docs, labels
+
+
+def document_quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality score of every document, learnt from preferences between labelled ones."""
+    return preference_quality.score_quality(*_labelled(spark, tables_dir, "quality"))
+
+
+def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity score of every document, learnt from labelled ones."""
+    return toxicity.score_toxicity(*_labelled(spark, tables_dir, "toxic"))
+
+
+def pseudonymised_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents with personal data replaced by surrogates.
+
+    The key comes from the setting ``spark.fraudlens.surrogateKey``; keep it
+    secret where the result is shared.
+    """
+    key = spark.conf.get("spark.fraudlens.surrogateKey", "unset")
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    return surrogates.replace_personal_data(docs, key)

@@ -45,19 +45,25 @@ def match_spans(text: Column, kind: str, pattern: str, hint: str | None = None,
     return F.when(text.rlike(hint or pattern), spans).otherwise(F.array().cast(SPAN))
 
 
+def apart(spans: Column) -> Column:
+    """Spans in order without those that begin inside an earlier one."""
+    return F.aggregate(spans, F.array().cast(SPAN), lambda kept, s: F.when(
+        F.coalesce(F.get(kept, F.size(kept) - 1)["end"], F.lit(0)) <= s["start"], F.concat(kept, F.array(s))).otherwise(kept))
+
+
 def overlaps(span: Column, others: Column) -> Column:
     return F.exists(others, lambda o: (o["start"] < span["end"]) & (o["end"] > span["start"]))
 
 
 def replace_spans(text: Column, spans: Column, put: Callable[[Column], Column]) -> Column:
-    """The text with each span replaced by ``put(span)``. Spans come in order; one that begins inside an earlier one goes with it."""
+    """The text with each span replaced by ``put(span)``. Spans come in order; one that begins inside an earlier one is skipped."""
     start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
 
     def add(a: Column, s: Column) -> Column:
         before = F.substring(text, a["at"] + 1, s["start"] - a["at"])
         return F.when(s["start"] >= a["at"], F.struct(
             s["end"].alias("at"), F.concat(a["out"], before, put(s)).alias("out"))).otherwise(
-            F.struct(F.greatest(a["at"], s["end"]).alias("at"), a["out"].alias("out")))
+            F.struct(a["at"].alias("at"), a["out"].alias("out")))
 
     rest = F.aggregate(spans, start, add, lambda a: F.concat(
         a["out"], F.substring(text, a["at"] + 1, F.length(text))))
