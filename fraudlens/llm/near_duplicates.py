@@ -163,6 +163,8 @@ def group_links(keys: np.ndarray, prints: np.ndarray, distance: int) -> tuple[np
 def close_prints(groups: DataFrame, distance: int = 4) -> DataFrame:
     """Links ``a``, ``b`` between distinct fingerprints (``bits``, with an id ``first``) within the distance."""
     total = groups.count()
+    if total < 2:
+        return groups.select(F.col("first").alias("a"), F.col("first").alias("b"))
     # The plan's sample only decides how much is compared, not what is found.
     near = groups.orderBy(F.xxhash64("bits")).limit(SAMPLE).select("bits").collect()
     plan = plan_parts(np.array([r.bits for r in near], np.int64).view(np.uint64), total, distance)
@@ -214,6 +216,6 @@ def duplicate_groups(docs: DataFrame, shingle: int = 4, distance: int = 4) -> Da
 def drop_near_duplicates(docs: DataFrame, shingle: int = 4, distance: int = 4) -> DataFrame:
     """One document of each group of near duplicates, the one with the smallest doc_id; its columns stay as they are."""
     groups = duplicate_groups(docs, shingle, distance)
-    gone = groups.where("doc_id != component_id").select(F.col("doc_id").alias("_gone")).distinct()
+    gone = groups.where("doc_id != component_id").select(F.col("doc_id").alias("_gone")).distinct().hint("merge")
     left = docs.join(gone, docs["doc_id"] == gone["_gone"], "left_anti")
     return left.dropDuplicates(["doc_id"])

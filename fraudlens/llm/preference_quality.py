@@ -93,7 +93,7 @@ def fit_preferences(labelled: DataFrame, pairs: int = 50_000, penalty: float = 1
         array_to_vector(F.transform(F.zip_with("x", "y", lambda a, b: a - b), lambda d: d * F.col("side"))).alias("d"))
     seen = cut_lineage(seen)
     model = LogisticRegression(featuresCol="d", labelCol="label", fitIntercept=False, regParam=penalty, maxIter=50).fit(seen)
-    return model.coefficients.tolist()
+    return model.coefficients.toArray().tolist()
 
 
 def score_quality(docs: DataFrame, labels: DataFrame, cut: float = 0.3) -> DataFrame:

@@ -86,7 +86,7 @@ def randomness(value: Column) -> Column:
         product = F.aggregate(F.sequence(F.lit(1), F.size(codes) - 1), F.lit(0.0), lambda a, i: a + (
             F.get(codes, i) - middle) * (F.get(codes, i - 1) - middle))
         serial = 2 * _normal_tail(F.abs(product / F.greatest(variance, F.lit(0.01))) * F.sqrt(n))
-        return F.least(F.lit(1.0), 3 * F.least(even, run, serial))
+        return 1 - F.pow(1 - F.least(F.lit(1.0), even, run, serial), F.lit(3.0))
 
     cased = F.when(value.rlike("^[0-9A-F]+$"), F.lower(value)).otherwise(value)
     bound = let(F.struct(cased.alias("s"), alphabet.alias("letters")), lambda x: F.struct(
@@ -119,15 +119,16 @@ def length_cuts(found: DataFrame, false_share: float = FALSE_SHARE) -> dict[int,
         counts.setdefault(row["class"], [0] * BINS)[row["bin"]] = row["count"]
     cuts = {}
     for length, bins in counts.items():
-        each = sum(bins[BINS // 2:]) / (BINS - BINS // 2)  # random strings in every bin
-        accepted = 0
-        for b in range(BINS - 1, -1, -1):
+        half = BINS // 2
+        accepted = sum(bins[half:])
+        if not accepted:
+            continue
+        each, cuts[length] = accepted / (BINS - half), half / BINS  # random strings in every bin
+        for b in range(half - 1, -1, -1):
             accepted += bins[b]
-            if not each or accepted - each * (BINS - b) > false_share * accepted:
+            if accepted - each * (BINS - b) > false_share * accepted:
                 break
             cuts[length] = b / BINS
-        if each:
-            cuts.setdefault(length, 0.5)
     return cuts
 
 

@@ -132,8 +132,9 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     found = cut_lineage(found.withColumn("plain", plain_form(F.col("kind"), F.col("value"))))
     named = found.join(distinct_surrogates(found, key), ["kind", "plain"])
     put = F.struct("start", "end", shaped(F.col("kind"), F.col("value"), F.col("new")).alias("put"))
-    puts = named.groupBy(F.col("row").alias("_row")).agg(F.array_sort(F.collect_list(put)).alias("_puts"))
-    joined = docs.join(puts, row == F.col("_row"), "left")
+    puts = named.groupBy(F.col("row").alias("_replaced_row")).agg(F.array_sort(F.collect_list(put)).alias("_puts"))
+    # Merged at any size: the number of texts with personal data has no bound.
+    joined = docs.join(puts.hint("merge"), row == F.col("_replaced_row"), "left")
     text = F.when(F.col("_puts").isNull(), F.col("text")).otherwise(
         replace_spans(F.col("text"), F.col("_puts"), lambda s: s["put"]))
-    return joined.withColumns({"text": text, "n_replaced": F.coalesce(F.size("_puts"), F.lit(0))}).drop("_row", "_puts")
+    return joined.withColumns({"text": text, "n_replaced": F.coalesce(F.size("_puts"), F.lit(0))}).drop("_replaced_row", "_puts")

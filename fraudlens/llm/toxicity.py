@@ -86,7 +86,7 @@ def summary(saved: np.ndarray) -> list[float]:
             *[c / len(saved) for c in counts], math.log(len(saved)), float((saved < 0).mean())]
 
 
-def score_toxicity(docs: DataFrame, labels: DataFrame, toxic_rows: int = 2_000, ordinary_rows: int = 6_000) -> DataFrame:
+def score_toxicity(docs: DataFrame, labels: DataFrame, toxic_rows: int = 2_000, ordinary_rows: int = 4_000) -> DataFrame:
     """Add ``score`` (0 to 1) and ``predicted`` (1 from 0.5 up) in place of ``text``.
 
     ``labels`` has ``doc_id`` and ``label`` (1 toxic). The dictionaries come
@@ -118,6 +118,6 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, toxic_rows: int = 2_000,
     seen = cut_lineage(described.join(known, "doc_id").select(
         F.col("label").cast("double").alias("label"), array_to_vector("features").alias("x")))
     model = LogisticRegression(featuresCol="x", labelCol="label", regParam=1e-4, maxIter=100).fit(seen)
-    odds = linear(F.col("features"), model.coefficients.tolist(), model.intercept)
+    odds = linear(F.col("features"), model.coefficients.toArray().tolist(), model.intercept)
     scored = described.withColumn("score", 1 / (1 + F.exp(-F.greatest(F.lit(-50.0), F.least(F.lit(50.0), odds)))))
     return scored.drop("features").withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
