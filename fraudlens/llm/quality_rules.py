@@ -87,10 +87,12 @@ def log_ratios(docs: DataFrame, trusted: DataFrame) -> list[float]:
     ``trusted`` has the ``doc_id`` of each trusted document. Without any
     trusted document all ratios are 0, which keeps every document.
     """
-    marked = docs.select("doc_id", "text").join(
-        trusted.select(F.col("doc_id").alias("_trusted")).distinct(), F.col("doc_id") == F.col("_trusted"), "left")
-    grams = marked.select(F.explode(pieces(F.col("text"))).alias("w"), F.col("_trusted").isNotNull().cast("int").alias("t"))
-    grams = grams.where("w != ''").select(_bucket(F.col("w")).alias("b"), "t")
+    # Two bytes a word go through the join, not the text; merged at any size, as the trusted ids have no bound.
+    hashed = docs.select("doc_id", F.transform(
+        F.filter(pieces(F.col("text")), lambda x: x != ""), lambda x: _bucket(x).cast("smallint")).alias("b"))
+    ids = trusted.select(F.col("doc_id").alias("_trusted")).distinct().hint("merge")
+    grams = hashed.join(ids, F.col("doc_id") == F.col("_trusted"), "left").select(
+        F.explode("b").alias("b"), F.col("_trusted").isNotNull().cast("int").alias("t"))
     rows = grams.groupBy("b").agg(F.count(F.lit(1)).alias("n"), F.sum("t").alias("t")).collect()  # BUCKETS rows at most
     n, t = sum(r.n for r in rows), sum(r.t for r in rows)
     out = [0.0] * BUCKETS
