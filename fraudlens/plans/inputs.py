@@ -100,8 +100,8 @@ def temporal(spark: SparkSession, tables_dir: str) -> DataFrame:
                         lambda: splits.temporal_split(labeled_with_amount(spark, tables_dir)))
 
 
-def raw_entities(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Temporal split joined to the kept version's raw entity values."""
-    t = temporal(spark, tables_dir).select(roles.KEY, roles.LABEL, "split")
+def raw_entities(spark: SparkSession, tables_dir: str, table: DataFrame | None = None) -> DataFrame:
+    """A split table (by default the temporal one) joined to the kept version's raw entity values."""
+    t = (temporal(spark, tables_dir) if table is None else table).select(roles.KEY, roles.LABEL, "split")
     ents = kept_raw(spark, tables_dir).select(roles.KEY, *roles.ENTITIES)
     return t.join(ents, on=roles.KEY, how="inner")
