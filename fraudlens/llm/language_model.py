@@ -53,7 +53,7 @@ def word_counts(docs: DataFrame) -> DataFrame:
     def run(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in source:
             texts = batch.column("text").to_pylist()
-            for first, last in batches(texts, 16_000_000):
+            for first, last in batches(texts):
                 keys, n = np.unique(tokens(texts[first:last])[0], return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(n.astype(np.int32))], ["key", "n"])
 
@@ -67,7 +67,7 @@ def gram_counts(docs: DataFrame, load) -> DataFrame:
         trie = load()
         for batch in source:
             texts = batch.column("text").to_pylist()
-            for first, last in batches(texts, 16_000_000):
+            for first, last in batches(texts):
                 hashes, position = tokens(texts[first:last])
                 places = trie.places(trie.words(hashes), position)[-1], trie.words(hashes)
                 before = np.where(position >= trie.order, np.concatenate(([-1], places[0][:-1])), -1)
@@ -112,7 +112,7 @@ class LanguageModel:
         return Trie([local_path(n) for n in self.names], self.total, self.distinct)
 
 
-def train(docs: DataFrame, order: int = 3, min_share: float = 2e-8) -> tuple[LanguageModel, DataFrame]:
+def train(docs: DataFrame, order: int = 3, min_share: float = 5e-8) -> tuple[LanguageModel, DataFrame]:
     """A model of all texts of ``docs``, and the table of all word counts (``key``, ``n``).
 
     Probabilities are discounted counts, with what is left over spread by the
@@ -158,7 +158,7 @@ def score(docs: DataFrame, model: LanguageModel, counts: DataFrame) -> DataFrame
         trie = model.trie()
         for batch in source:
             texts = batch.column("text").to_pylist()
-            for first, last in batches(texts, 16_000_000):
+            for first, last in batches(texts):
                 hashes, position = tokens(texts[first:last])
                 starts = np.flatnonzero(position == 0)
                 words = trie.words(hashes)
