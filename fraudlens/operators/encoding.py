@@ -108,11 +108,14 @@ def impute_long(df: DataFrame, fills: DataFrame, cols: Sequence[str], keep: Sequ
 
 
 def modes(train: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Most frequent non-null train value per column; ties go to the smallest value."""
-    long = _long(train, [], cols, "string").where(F.col("value").isNotNull())
+    """Most frequent non-null train value per column; ties go to the smallest value.
+
+    A column without any train value has a null fill.
+    """
+    long = _long(train, [], cols, "string")
     counts = long.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("_n"))
     return counts.groupBy("column_name").agg(
-        F.min_by("value", F.struct(-F.col("_n"), F.col("value"))).alias("fill"))
+        F.min_by("value", F.when(F.col("value").isNotNull(), F.struct(-F.col("_n"), F.col("value")))).alias("fill"))
 
 
 def scaling_stats(imputed_train_long: DataFrame) -> DataFrame:

@@ -137,9 +137,8 @@ def threshold_balanced_accuracy(curve: DataFrame, groups: Sequence[str] = ("mode
 
 
 def threshold_pr_auc(curve: DataFrame, groups: Sequence[str] = ("model_name",)) -> DataFrame:
-    """The PR-AUC objective does not depend on the threshold: the lowest candidate wins."""
-    c = _candidates(curve, groups).where(F.col("precision") + F.col("recall") > 0)
-    low = c.groupBy(*groups).agg(F.min("threshold").alias("threshold"))
+    """The PR-AUC objective does not depend on the threshold: the lowest score that catches a positive wins."""
+    low = curve.where(F.col("tp") > 0).groupBy(*groups).agg(F.min("threshold").alias("threshold"))
     ap = ranking_metrics(curve, groups).select(*groups, F.col("average_precision").alias("value"))
     return low.join(ap, on=list(groups), how="inner")
 
