@@ -4,8 +4,9 @@ Every document gets a hash-random key. Within each source the keys are cut into
 equal ranges, whose word counts are summed across the cluster; running sums of
 those ranges tell in which range a source's budget ends, and only that range is
 sorted to find the document at the cut. A source short of its target is taken
-whole once or more before the cut. The outcome per source is one row, so no
-source, however large, is sorted or held in one task.
+whole once or more before the cut. The outcome per source is one row. The rows of
+the few large sources are broadcast and those of the others joined by key, so no
+source, however large, is sorted, held or joined in one task.
 """
 
 from __future__ import annotations
@@ -20,6 +21,8 @@ from fraudlens.operators.ranking import ranked
 from fraudlens.session import cut_lineage
 
 KEY_RANGES = 4096
+# A source is large if it holds more than one part in so many of all rows and words: fewer than this many are.
+LARGE_PARTS = 256
 
 
 def text_size(text: Column) -> Column:
@@ -66,14 +69,16 @@ def source_cuts(sizes: DataFrame, weights: Sequence[float] = (1, 2, 3), most_rep
                 seed: int = 7) -> DataFrame:
     """One row per source: its size, target, whole passes and the place where the last pass stops.
 
-    ``sizes`` has ``doc_id``, ``source`` and ``size``.
+    ``sizes`` has ``doc_id``, ``source`` and ``size``. ``load`` is the number of
+    the source's rows and words together.
     """
     keyed = sizes.select("source", "doc_id", "size", _key(seed).alias("_key")).withColumn(
         "_range", F.shiftright("_key", 52)
     )
-    ranges = keyed.groupBy("source", "_range").agg(F.sum("size").alias("_words"))
+    ranges = keyed.groupBy("source", "_range").agg(F.sum("size").alias("_words"), F.count(F.lit(1)).alias("_rows"))
     ranges = cut_lineage(ranges)
-    totals = ranges.groupBy("source").agg(F.sum("_words").alias("source_size"))
+    totals = ranges.groupBy("source").agg(
+        F.sum("_words").alias("source_size"), F.sum(F.col("_words") + F.col("_rows")).alias("load"))
     targets = source_targets(totals, weights, most_repeats)
     passes = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
     targets = cut_lineage(
@@ -100,7 +105,7 @@ def source_cuts(sizes: DataFrame, weights: Sequence[float] = (1, 2, 3), most_rep
         "_source", F.col("_key").alias("cut_key"), F.col("doc_id").alias("cut_doc"),
         F.floor((F.col("_left") - F.col("_before")) / F.col("_rows")).cast("bigint").alias("cut_words"),
     )
-    return targets.join(cut, F.col("source").eqNullSafe(F.col("_source")), "left").drop("_source", "_rest")
+    return cut_lineage(targets.join(cut, F.col("source").eqNullSafe(F.col("_source")), "left").drop("_source", "_rest"))
 
 
 def mix_sources(docs: DataFrame, cuts: DataFrame, seed: int = 7) -> DataFrame:
@@ -111,7 +116,9 @@ def mix_sources(docs: DataFrame, cuts: DataFrame, seed: int = 7) -> DataFrame:
     and a part at the cut itself, so that a source's words meet its target to
     the word. Empty documents take nothing; repeated rows each count.
     """
-    own = cuts.select(F.col("source").alias("_source"), *[
+    load = cuts.agg(F.sum("load")).first()[0] or 0
+    is_large = F.col("load") * LARGE_PARTS > load
+    own = lambda rows: rows.select(F.col("source").alias("_source"), *[
         F.col(c).alias(f"_{c}") for c in ("source_size", "target", "passes", "cut_key", "cut_doc", "cut_words")
     ])
     key = _key(seed)
@@ -119,8 +126,11 @@ def mix_sources(docs: DataFrame, cuts: DataFrame, seed: int = 7) -> DataFrame:
     last = last.when((key < F.col("_cut_key")) | ((key == F.col("_cut_key")) & (F.col("doc_id") < F.col("_cut_doc"))),
                      F.col("size"))
     last = last.when(F.col("doc_id").eqNullSafe(F.col("_cut_doc")), F.least("size", "_cut_words")).otherwise(0)
-    joined = docs.join(own, F.col("source").eqNullSafe(F.col("_source")), "left")
+    same = F.col("source").eqNullSafe(F.col("_source"))
+    large, small = F.broadcast(own(cuts.where(is_large))), own(cuts.where(~is_large))
+    others = docs.join(large.select("_source"), same, "left_anti")
+    joined = docs.join(large, same).unionByName(others.join(small, same, "left"))
     return joined.withColumns({
         "source_size": F.col("_source_size"), "target": F.col("_target"),
         "taken": (F.col("size") * F.col("_passes") + last).cast("bigint"),
-    }).drop(*own.columns)
+    }).drop(*small.columns)

@@ -207,3 +207,16 @@ def test_classifiers_on_held_out_rows(spark, docs):
     out = toxicity.score_toxicity(data.select("doc_id", "text"), data.where("doc_id < 100").select("doc_id", "label"))
     seen = out.join(data.select("doc_id", "label"), "doc_id").where("doc_id >= 100").collect()
     assert np.mean([r.predicted == r.label for r in seen]) > 0.9
+
+
+def test_mix_joins_large_and_small_sources_alike(spark):
+    # One source holds a third of the rows; too many others are small for all to be large.
+    rows = [(i, "hot" if i % 3 == 0 else None if i % 3 == 1 else f"s{i}", i % 7) for i in range(1500)]
+    sized = spark.createDataFrame(rows, "doc_id bigint, source string, size bigint")
+    mixed = mixing.mix_sources(sized, mixing.source_cuts(sized)).collect()
+    assert sorted(r.doc_id for r in mixed) == list(range(1500))
+    taken, size = Counter(), Counter()
+    for r in mixed:
+        taken[r.source] += r.taken
+        size[r.source] += r["size"]
+    assert all(r.source_size == size[r.source] and r.target - 1 <= taken[r.source] <= r.target + 1e-6 for r in mixed)
