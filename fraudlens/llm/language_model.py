@@ -1,30 +1,30 @@
 """Train a smoothed n-gram model on a corpus and score every document with it.
 
 Counts come from all training text: each task adds up its own n-grams and Spark
-sums them. An n-gram is kept if it makes up ``min_share`` of the training tokens and
-occurs twice at least, which bounds each level at ``1 / min_share`` entries however
-large the corpus. Longer n-grams are only counted where all their parts were kept,
-as no other can be frequent enough. The levels are files that Spark hands to the
-executors, whose tasks map them into memory. Words too rare for level one are
-looked up in the stored counts by a join.
+sums them. Every n-gram seen ``least`` times is kept, so the model grows with the
+corpus. Longer n-grams are only counted where all their parts were kept, as no
+other can be frequent enough. Tasks work out each level in key ranges, which are
+stored in the shared folder and strung together into files part by part, so no
+process holds a level in memory. Spark hands the files to the executors, whose
+tasks map them. Words too rare for level one are looked up in the stored counts by
+a join.
 """
 
 from __future__ import annotations
 
 import atexit
-import math
 import os
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fraudlens.llm import elias_fano, ngram_trie
-from fraudlens.llm.ngram_trie import Trie, local_path
+from fraudlens.llm.ngram_trie import KINDS, Trie, joined, local_path, parted
 from fraudlens.llm.text import batches, lower_bytes, word_hashes
 from fraudlens.session import cut_lineage
 
@@ -72,47 +72,114 @@ def gram_counts(docs: DataFrame, load) -> DataFrame:
                 places = trie.places(trie.words(hashes), position)[-1], trie.words(hashes)
                 before = np.where(position >= trie.order, np.concatenate(([-1], places[0][:-1])), -1)
                 held = (before >= 0) & (places[0] >= 0)
-                keys, n = np.unique((before[held] << 32) | places[1][held], return_counts=True)
+                keys, n = np.unique(joined(before[held], places[1][held]), return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(n.astype(np.int32))], ["key", "n"])
 
     return _summed(docs.select("text").mapInArrow(run, "key bigint, n int"))
 
 
-def _kept(counts: DataFrame, least: int) -> tuple[np.ndarray, np.ndarray]:
-    """Keys and counts of the n-grams that stay, in order of their unsigned keys: at most ``1 / min_share``."""
-    table = counts.where(F.col("n") >= least).select("key", "n").toArrow()
-    keys = table["key"].to_numpy().view(np.uint64)
-    order = np.argsort(keys)
-    return keys[order], table["n"].to_numpy()[order].astype(np.uint32)
+def _parts(table: DataFrame, names: list[str], build: Callable[[np.ndarray, np.ndarray], tuple]) -> DataFrame:
+    """Parts of a level's arrays, from ``key`` and ``n`` in order of the keys.
+
+    ``build`` gives the arrays of a run of keys. ``first`` is the run's first key
+    and ``size`` the number of entries.
+    """
+
+    def run(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in source:
+            if batch.num_rows:
+                keys, n = (batch.column(c).to_numpy() for c in ("key", "n"))
+                arrays = [np.asarray(a, KINDS[c]) for c, a in zip(names, build(keys, n), strict=True)]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([int(keys[0])]), pa.array([len(arrays[0])]), *[pa.array([a.tobytes()]) for a in arrays]],
+                    ["first", "size", *names])
+
+    ordered = table.select("key", "n").repartitionByRange("key").sortWithinPartitions("key")
+    return cut_lineage(ordered.mapInArrow(run, ", ".join(["first bigint, size bigint", *[f"{c} binary" for c in names]])))
 
 
 class LanguageModel:
     """Files and totals of a trained model; ``trie()`` opens it in a task."""
 
     def __init__(self, spark: SparkSession, total: int, distinct: int):
-        self.names: list[str] = []
-        self.paths: list[str] = []
+        self.levels: list[dict[str, str]] = []
+        self.sizes: list[int] = []
         self.total, self.distinct = total, distinct
         self._context = spark.sparkContext
 
     def __getstate__(self):
         return {k: v for k, v in self.__dict__.items() if k != "_context"}
 
-    def add_level(self, arrays: dict[str, np.ndarray]) -> None:
-        """Write a level to a file and hand it to all executors; the file goes when the process ends."""
-        name = f"level-{len(self.names) + 1}-{uuid.uuid4().hex}"
-        path = os.path.join(tempfile.gettempdir(), name)
-        ngram_trie.write(path, arrays)
-        atexit.register(lambda: os.path.exists(path) and os.remove(path))
-        self._context.addFile(os.path.abspath(path))
-        self.names.append(name)
-        self.paths.append(path)
+    def add_level(self, parts: DataFrame) -> None:
+        """Add a level whose parts follow each other in order of their first keys."""
+        starts, size = {}, 0
+        for row in sorted(parts.select("first", "size").collect()):
+            starts[row["first"]] = size
+            size += row["size"]
+        self.levels.append({})
+        self.sizes.append(size)
+        self._write(parts, starts.__getitem__)
+
+    def add_backoff(self, parts: DataFrame) -> None:
+        """Add the back-off weights of the last level, whose parts begin at the places that are their first keys."""
+        self._write(parts, lambda first: first)
+
+    def _write(self, parts: DataFrame, start: Callable[[int], int]) -> None:
+        """Write arrays to files, one part at a time, and hand them to all executors; the files go when the process ends."""
+        names = {c: f"level-{len(self.levels)}-{c}-{uuid.uuid4().hex}" for c in parts.columns[2:]}
+        paths = {c: os.path.abspath(os.path.join(tempfile.gettempdir(), name)) for c, name in names.items()}
+        for path in paths.values():
+            atexit.register(lambda path=path: os.path.exists(path) and os.remove(path))
+        with ExitStack() as stack:
+            files = {c: stack.enter_context(open(path, "wb")) for c, path in paths.items()}
+            for c, f in files.items():
+                f.truncate(self.sizes[-1] * np.dtype(KINDS[c]).itemsize)  # what no part covers is 0
+            for row in parts.toLocalIterator():
+                for c, f in files.items():
+                    f.seek(start(row["first"]) * np.dtype(KINDS[c]).itemsize)
+                    f.write(row[c])
+        for path in paths.values():
+            self._context.addFile(path)
+        self.levels[-1] |= names
 
     def trie(self) -> Trie:
-        return Trie([local_path(n) for n in self.names], self.total, self.distinct)
+        return Trie([{c: local_path(n) for c, n in level.items()} for level in self.levels], self.total, self.distinct)
+
+
+def _backoff(grams: DataFrame, model: LanguageModel) -> DataFrame:
+    """What the n-grams' discounted counts leave over of each context, as a logarithm; 0 for places between."""
+    level, opened = len(model.levels) - 1, []
+
+    def build(context: np.ndarray, used: np.ndarray) -> tuple[np.ndarray]:
+        if not opened:
+            opened.append(model.trie())
+        rest = np.clip(1 - used / opened[0].levels[level]["counts"][context], 1e-10, 1)
+        out = np.zeros(context[-1] - context[0] + 1)
+        out[context - context[0]] = np.log10(rest)
+        return (out,)
+
+    context = F.shiftrightunsigned("key", 32).alias("key")
+    return _parts(grams.groupBy(context).agg(F.sum(F.col("n") - F.lit(DISCOUNT)).alias("n")), ["backoff"], build)
+
+
+def _entries(grams: DataFrame, model: LanguageModel, last: bool) -> DataFrame:
+    """Keys and probabilities of the n-grams one word longer than the model's, and counts if longer ones follow."""
+    level, opened = len(model.levels), []
+
+    def build(keys: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, ...]:
+        if not opened:
+            opened.append(model.trie())
+        trie, (context, word) = opened[0], parted(keys)
+        before = trie.levels[level - 1]
+        shorter = trie.probs(level - 1, trie.shorter(level, context, word))
+        own = (n - DISCOUNT) / before["counts"][context]
+        mixed = np.log10(own + 10.0 ** (before["backoff"][context].astype(float) + shorter))
+        return (keys, mixed) if last else (keys, mixed, n)
+
+    return _parts(grams, ["keys", "probs"] if last else ["keys", "probs", "counts"], build)
 
 
-def train(docs: DataFrame, order: int = 3, min_share: float = 5e-8) -> tuple[LanguageModel, DataFrame]:
+def train(docs: DataFrame, order: int = 3, least: int = 2) -> tuple[LanguageModel, DataFrame]:
     """A model of all texts of ``docs``, and the table of all word counts (``key``, ``n``).
 
     Probabilities are discounted counts, with what is left over spread by the
@@ -120,24 +187,12 @@ def train(docs: DataFrame, order: int = 3, min_share: float = 5e-8) -> tuple[Lan
     """
     counts = cut_lineage(word_counts(docs))
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
-    least = max(2, math.ceil(min_share * total))
     model = LanguageModel(docs.sparkSession, total, distinct)
-    hashes, held = _kept(counts, least)
-    model.add_level({"hashes": hashes, "counts": held})
-    logs = Trie(model.paths, total, distinct).unigram(held)  # of each entry of the level before
-    tails = np.zeros(len(held), np.int64)  # where each of its entries goes on without its first word
+    model.add_level(_parts(counts.where(F.col("n") >= least), ["keys", "counts"], lambda keys, n: (keys, n)))
     for level in range(1, order):
-        keys, n = _kept(gram_counts(docs, model.trie), least)
-        context, word = (keys >> np.uint64(32)).astype(np.int64), (keys & np.uint64(0xFFFFFFFF)).astype(np.int64)
-        own = np.maximum(n - DISCOUNT, 0) / held[context]
-        rest = np.clip(1 - np.bincount(context, own, len(held)), 1e-10, 1)
-        shorter = word if level == 1 else Trie(model.paths, total, distinct).successors(level - 1, tails[context], word)
-        mixed = np.log10(own + rest[context] * 10.0 ** logs[shorter])
-        starts = np.concatenate(([0], np.cumsum(np.bincount(context, minlength=len(held)))))
-        model.add_level({
-            **elias_fano.encode(starts), "words": word.astype(np.uint32), "probs": ngram_trie.quantise(mixed),
-            "backoff": ngram_trie.quantise(np.log10(rest))})
-        held, logs, tails = n, mixed, shorter
+        grams = cut_lineage(gram_counts(docs, model.trie).where(F.col("n") >= least))
+        model.add_backoff(_backoff(grams, model))
+        model.add_level(_entries(grams, model, level == order - 1))
     return model, counts
 
 
@@ -162,8 +217,8 @@ def score(docs: DataFrame, model: LanguageModel, counts: DataFrame) -> DataFrame
                 hashes, position = tokens(texts[first:last])
                 starts = np.flatnonzero(position == 0)
                 words = trie.words(hashes)
-                single = np.where(words >= 0, trie.unigram(trie.levels[0]["counts"][np.maximum(words, 0)])
-                                  if model.total and len(trie.levels[0]["counts"]) else 0.0, 0.0)
+                single = np.zeros(len(words))
+                single[words >= 0] = trie.probs(0, words[words >= 0])
                 scores = trie.scores(trie.places(words, position), position, single)
                 rare = words < 0
                 ends = np.concatenate(([0], np.cumsum(np.add.reduceat(rare, starts, dtype=np.int64))))

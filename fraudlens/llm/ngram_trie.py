@@ -1,10 +1,8 @@
 """A trie of n-grams in memory-mapped files, looked up by whole arrays of words.
 
-Level one holds the hashes of the words in order, with their counts. Every later
-level holds the last words of its n-grams, sorted within each context, with their
-probabilities and back-off weights in one byte each. Where a context's successors
-begin is a monotone sequence, kept in Elias-Fano code. A lookup finds the
-successor range of a context and searches the word inside it.
+Every level holds its n-grams in order of their keys: the hash of the word on level
+one, later the place of the n-gram without its last word in the level before and
+the place of that word in level one. A lookup is a binary search in the keys.
 """
 
 from __future__ import annotations
@@ -13,53 +11,44 @@ import os
 
 import numpy as np
 
-from fraudlens.llm import elias_fano
+# What a level can hold of each n-gram. Logarithms are to base 10.
+KINDS = {"keys": "<i8", "counts": "<i8", "probs": "<f2", "backoff": "<f2"}
+_LOW = 0xFFFFFFFF
 
-# Logarithms (base 10) from 0 down to this are coded in one byte.
-LOWEST = -10.2
 
+def read(path: str, name: str) -> np.ndarray:
+    """Map an array's file; only the pages that lookups touch are loaded."""
+    return np.memmap(path, KINDS[name], "r").view(np.ndarray) if os.path.getsize(path) else np.zeros(0, KINDS[name])
 
-def quantise(logs: np.ndarray) -> np.ndarray:
-    return np.clip(np.rint(logs * (255 / LOWEST)), 0, 255).astype(np.uint8)
 
+def joined(context: np.ndarray, word: np.ndarray) -> np.ndarray:
+    """Keys of n-grams from the places of their contexts and last words."""
+    return (context << 32) | word
 
-def restore(codes: np.ndarray) -> np.ndarray:
-    return codes * (LOWEST / 255)
 
+def parted(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places of the contexts and of the last words."""
+    return (keys >> 32) & _LOW, keys & _LOW
 
-def write(path: str, arrays: dict[str, np.ndarray]) -> None:
-    """Write named arrays one after the other into one file, with a directory in front."""
-    heads, at = [], 64 * (len(arrays) + 1)
-    for name, a in arrays.items():
-        heads.append(f"{name} {a.dtype.str} {at} {' '.join(map(str, a.shape))}".ljust(63) + "\n")
-        at += -(-a.nbytes // 64) * 64
-    with open(path, "wb") as f:
-        f.write((f"{len(arrays)}".ljust(63) + "\n" + "".join(heads)).encode())
-        for a in arrays.values():
-            f.write(a.tobytes())
-            f.write(bytes(-a.nbytes % 64))
 
-
-def read(path: str) -> dict[str, np.ndarray]:
-    """Map the arrays of a file; only the pages that lookups touch are loaded."""
-    with open(path, "rb") as f:
-        count = int(f.read(64))
-        heads = [f.read(64).decode().split() for _ in range(count)]
-    whole = np.memmap(path, np.uint8, "r")
-    out = {}
-    for name, kind, at, *shape in heads:
-        shape = tuple(map(int, shape))
-        size = int(np.prod(shape)) * np.dtype(kind).itemsize
-        out[name] = np.asarray(whole[int(at):int(at) + size]).view(kind).reshape(shape)
+def find(known: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Place of each key among the known ones, or -1."""
+    if not len(known):
+        return np.full(len(keys), -1)
+    order = np.argsort(keys)  # neighbouring searches touch the same pages
+    asked = keys[order]
+    at = np.minimum(np.searchsorted(known, asked), len(known) - 1)
+    out = np.empty(len(keys), np.int64)
+    out[order] = np.where(known[at] == asked, at, -1)
     return out
 
 
 class Trie:
-    """Levels one to ``len(paths)`` of an n-gram model."""
+    """The levels of an n-gram model, each given as the paths of its arrays."""
 
-    def __init__(self, paths: list[str], total: int, distinct: int):
-        self.levels = [read(p) for p in paths]
-        self.order, self.total, self.distinct = len(paths), total, distinct
+    def __init__(self, levels: list[dict[str, str]], total: int, distinct: int):
+        self.levels = [{name: read(path, name) for name, path in level.items()} for level in levels]
+        self.order, self.total, self.distinct = len(levels), total, distinct
 
     def unigram(self, counts: np.ndarray) -> np.ndarray:
         """log10 probability of words by their count, smoothed by a tenth of a word each."""
@@ -67,33 +56,28 @@ class Trie:
 
     def words(self, hashes: np.ndarray) -> np.ndarray:
         """Place of each word in level one, or -1."""
-        known = self.levels[0]["hashes"]
-        if not len(known):
-            return np.full(len(hashes), -1)
-        distinct, back = np.unique(hashes, return_inverse=True)
-        at = np.minimum(np.searchsorted(known, distinct), len(known) - 1)
-        return np.where(known[at] == distinct, at, -1)[back]
+        distinct, back = np.unique(hashes.view(np.int64), return_inverse=True)
+        return find(self.levels[0]["keys"], distinct)[back]
 
     def successors(self, level: int, context: np.ndarray, word: np.ndarray) -> np.ndarray:
         """Place in ``level`` (from 1 up) of each word after its context, a place in the level before; -1 where absent."""
-        at, pointers = self.levels[level], self.levels[level]
         out = np.full(len(context), -1)
         ask = np.flatnonzero((context >= 0) & (word >= 0))
-        if not len(ask) or not len(at["words"]):
-            return out
-        word = word[ask]
-        low, high = (elias_fano.decode(pointers, context[ask] + k) for k in (0, 1))
-        end = high.copy()
-        while (open_ := np.flatnonzero(low < high)).size:
-            middle = (low[open_] + high[open_]) // 2
-            less = at["words"][middle] < word[open_]
-            low[open_] = np.where(less, middle + 1, low[open_])
-            high[open_] = np.where(less, high[open_], middle)
-        found = np.flatnonzero(low < end)
-        found = found[at["words"][low[found]] == word[found]]
-        out[ask[found]] = low[found]
+        out[ask] = find(self.levels[level]["keys"], joined(context[ask], word[ask]))
         return out
 
+    def shorter(self, level: int, context: np.ndarray, word: np.ndarray) -> np.ndarray:
+        """Place in the level before ``level`` of each n-gram without its first word."""
+        if level == 1:
+            return word
+        before, last = parted(self.levels[level - 1]["keys"][context])
+        return self.successors(level - 1, self.shorter(level - 1, before, last), word)
+
+    def probs(self, level: int, places: np.ndarray) -> np.ndarray:
+        """log10 probability of the n-grams at some places of a level."""
+        held = self.levels[level]
+        return held["probs"][places].astype(float) if level else self.unigram(held["counts"][places])
+
     def places(self, words: np.ndarray, position: np.ndarray, depth: int | None = None) -> list[np.ndarray]:
         """For each level, the place of the n-gram that ends at each word; ``position`` counts words within a text."""
         out = [words]
@@ -106,14 +90,12 @@ class Trie:
 
     def scores(self, places: list[np.ndarray], position: np.ndarray, unigram: np.ndarray) -> np.ndarray:
         """log10 probability of each word after those before it, from the longest n-gram held."""
-        out = unigram
+        out = unigram.copy()
         for level in range(1, len(places)):
             before = np.where(position >= level, np.concatenate(([-1], places[level - 1][:-1])), -1)
-            weights, held = self.levels[level]["backoff"], self.levels[level]
-            back = np.where(before >= 0, restore(weights[np.maximum(before, 0)]), 0.0) if len(weights) else 0.0
-            out = out + back
-            if len(held["words"]):
-                out = np.where(places[level] >= 0, restore(held["probs"][np.maximum(places[level], 0)]), out)
+            follows, held = np.flatnonzero(before >= 0), np.flatnonzero(places[level] >= 0)
+            out[follows] += self.levels[level - 1]["backoff"][before[follows]]
+            out[held] = self.probs(level, places[level][held])
         return out
 
 

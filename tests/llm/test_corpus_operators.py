@@ -190,6 +190,28 @@ def test_likelihoods(docs, empty):
     assert {r.n_known for r in language_model.score(docs.select("doc_id", "text"), untrained, none).collect()} == {0}
 
 
+def test_likelihoods_keep_rare_ngrams_of_large_corpora(spark):
+    # Made-up filler of 42 million words around three words that are seen twice.
+    filler = spark.range(0, 42, 1, 8).select(F.expr("repeat('a ', 1000000)").alias("text"))
+    model, _ = language_model.train(filler.union(spark.createDataFrame([("kavet losul miran",)] * 2, "text string")))
+    trie = model.trie()
+    hashes, position = language_model.tokens(["kavet losul miran"])
+    assert all((places[level:] >= 0).all() for level, places in enumerate(trie.places(trie.words(hashes), position)))
+
+
+def test_likelihoods_of_longer_ngrams(spark):
+    texts = ["x y z", "x y z", "x y w", "q y z", "q y w"]  # made up for the test
+    model, _ = language_model.train(spark.createDataFrame([(t,) for t in texts], "text string"))
+    trie = model.trie()
+    hashes, position = language_model.tokens(["x y z"])
+    words = trie.words(hashes)
+    got = trie.scores(trie.places(words, position), position, trie.probs(0, words))
+    # By hand: z is 3 of 20 tokens; "y z" 3 of 5 and "y w" 2 of 5 after y; "x y z" 2 of 3 after "x y".
+    single = 3.1 / (20 + 0.1 * 7)
+    pair = 2.25 / 5 + (1 - 3.5 / 5) * single
+    assert 10 ** got[2] == pytest.approx(1.25 / 3 + (1 - 1.25 / 3) * pair, rel=0.01)
+
+
 def test_classifiers_on_held_out_rows(spark, docs):
     rows = [(i, prose(i, 80) if i % 3 else " | ".join(prose(i, 40).split()), int(i % 3 > 0)) for i in range(150)]
     data = spark.createDataFrame(rows, "doc_id bigint, text string, label int")
