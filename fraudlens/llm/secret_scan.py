@@ -7,8 +7,8 @@ chi-squared for even use of the alphabet, runs above and below its middle, and
 serial correlation. For random strings the combined p-value is spread evenly
 between 0 and 1; for names, paths and words it is near 0. Over the whole corpus
 and for each length class apart, the even upper half of the p-values tells how
-many strings are random, and thus above which p-value at most a given share of
-the accepted strings isn't.
+many strings are random. All strings above a low p-value are accepted, and
+the bar only rises where clearly more than a given share of them isn't random.
 """
 
 from __future__ import annotations
@@ -110,7 +110,9 @@ def length_cuts(found: DataFrame, false_share: float = FALSE_SHARE) -> dict[int,
     """For each length class, the least p-value at which a string counts as random.
 
     From the candidates of all texts: a table of at most 6 classes by ``BINS``
-    counts. A class whose p-values give no sign of random strings accepts none.
+    counts. The cut starts at ``1 / BINS`` and rises, up to one half, while the
+    strings that aren't random exceed ``false_share`` by more than two standard
+    errors of their estimate; so a class with few strings keeps them.
     """
     scored = found.select(F.explode("candidates").alias("c")).select(
         F.col("c.class").alias("class"), F.least(F.floor(F.col("c.p") * BINS), F.lit(BINS - 1)).alias("bin"))
@@ -119,16 +121,15 @@ def length_cuts(found: DataFrame, false_share: float = FALSE_SHARE) -> dict[int,
         counts.setdefault(row["class"], [0] * BINS)[row["bin"]] = row["count"]
     cuts = {}
     for length, bins in counts.items():
-        half = BINS // 2
-        accepted = sum(bins[half:])
-        if not accepted:
-            continue
-        each, cuts[length] = accepted / (BINS - half), half / BINS  # random strings in every bin
-        for b in range(half - 1, -1, -1):
-            accepted += bins[b]
-            if accepted - each * (BINS - b) > false_share * accepted:
+        half, cut = BINS // 2, 1
+        high = sum(bins[half:])
+        while cut < half:
+            low, share = sum(bins[cut:half]), (half - cut) / (BINS - half)
+            error = (low + share * share * high) ** 0.5
+            if low - share * high - 2 * error <= false_share * (low + high):
                 break
-            cuts[length] = b / BINS
+            cut += 1
+        cuts[length] = cut / BINS
     return cuts
 
 

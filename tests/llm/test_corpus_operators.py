@@ -78,6 +78,14 @@ def test_rule_counts(docs, empty):
     assert quality_rules.judge(empty, empty.select("doc_id")).count() == 0
 
 
+def test_few_random_strings_are_kept(spark):
+    # Made-up p-values: one random string, ten of them, and many identifiers without any.
+    values = [(0, 0.2)] + [(1, i / 10 + 0.06) for i in range(10)] + [(2, 0.06 + i / 1000) for i in range(100)]
+    found = spark.createDataFrame([([v],) for v in values], "candidates array<struct<class int, p double>>")
+    cuts = secret_scan.length_cuts(found)
+    assert cuts[0] == cuts[1] == 0.05 and cuts[2] > 0.15
+
+
 def test_known_secrets_and_random_strings(spark, empty):
     rng = random.Random(4)
     key = "".join(rng.choice(secret_scan.ALPHABETS["alnum"]) for _ in range(40))  # made up
