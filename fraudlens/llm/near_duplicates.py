@@ -49,16 +49,17 @@ def fingerprint(text: str | None, shingle: int) -> int:
     return int(np.packbits(2 * ones > len(hashes), bitorder="little").view("<u8")[0])
 
 
-def fingerprints(docs: DataFrame, shingle: int = 4) -> DataFrame:
-    """``doc_id`` and ``bits``, the fingerprint as a signed 64-bit integer."""
+def fingerprints(docs: DataFrame, shingle: int = 4, others: tuple[str, ...] = ()) -> DataFrame:
+    """``doc_id``, other bigint columns and ``bits``, the fingerprint as a signed 64-bit integer."""
+    names = ["doc_id", *others]
 
     def run(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in source:
             prints = np.array([fingerprint(t.as_py(), shingle) for t in batch.column("text")], np.uint64)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(prints.view(np.int64))], ["doc_id", "bits"])
+                [*[batch.column(c) for c in names], pa.array(prints.view(np.int64))], [*names, "bits"])
 
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id bigint, bits bigint")
+    return docs.select(*names, "text").mapInArrow(run, ", ".join(f"{c} bigint" for c in [*names, "bits"]))
 
 
 def part_value(prints: np.ndarray, bits: list[int]) -> np.ndarray:
@@ -214,8 +215,19 @@ def duplicate_groups(docs: DataFrame, shingle: int = 4, distance: int = 4) -> Da
 
 
 def drop_near_duplicates(docs: DataFrame, shingle: int = 4, distance: int = 4) -> DataFrame:
-    """One document of each group of near duplicates, the one with the smallest doc_id; its columns stay as they are."""
-    groups = duplicate_groups(docs, shingle, distance)
-    gone = groups.where("doc_id != component_id").select(F.col("doc_id").alias("_gone")).distinct().hint("merge")
-    left = docs.join(gone, docs["doc_id"] == gone["_gone"], "left_anti")
-    return left.dropDuplicates(["doc_id"])
+    """One document of each group of near duplicates; its columns stay as they are.
+
+    The one with the smallest doc_id stays, and among equal ids the one with the
+    smallest hash of its row. A document without an id only stays if its group has
+    none with one. Documents of different texts stay apart whatever their ids.
+    """
+    keyed = docs.withColumn("_key", F.xxhash64(*docs.columns))
+    prints = cut_lineage(fingerprints(keyed, shingle, ("_key",)))
+    order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "_key")
+    groups = cut_lineage(prints.groupBy("bits").agg(F.min(order).alias("least")).withColumn("first", F.col("bits")))
+    reached = connected_components(close_prints(groups.select("bits", "first"), distance))
+    kept = groups.join(reached, groups["bits"] == reached["a"], "left").groupBy(
+        F.coalesce("b", "bits").alias("component_id")).agg(F.min("least").alias("least")).select(
+        F.col("least._key").alias("_kept"))
+    left = keyed.join(kept.hint("merge"), keyed["_key"] == kept["_kept"], "left_semi")
+    return left.dropDuplicates(["_key"]).drop("_key")

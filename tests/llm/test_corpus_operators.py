@@ -148,6 +148,14 @@ def test_benchmark_with_replaced_words(spark, empty):
     assert decontamination.benchmark_overlaps(empty, bench).count() == 0
 
 
+def test_near_duplicates_keep_other_texts_under_one_id_or_none(spark):
+    # Made-up documents: ids are missing or shared by different texts.
+    rows = [(None, prose(1)), (None, prose(2)), (None, prose(2)), (None, prose(3)), (4, prose(3)), (5, prose(3)),
+            (6, prose(6)), (6, prose(7)), (6, prose(7))]
+    left = near_duplicates.drop_near_duplicates(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert Counter(map(tuple, left)) == Counter([rows[0], rows[1], rows[4], rows[6], rows[7]])
+
+
 def test_near_duplicates_match_all_pairs(docs, empty):
     rows = near_duplicates.duplicate_groups(docs).collect()
     assert len(rows) == docs.count()
