@@ -1,7 +1,8 @@
 """Find benchmark passages in documents, with some words replaced or not.
 
-Spaced seeds: each mask covers nine neighbouring words and ignores fixed places
-among them, so a replaced word leaves some masks unharmed wherever it stands.
+Spaced seeds: each mask covers nine to eleven neighbouring words and ignores fixed
+places among them. Of every stretch of 13 to 25 words some mask is unharmed wherever
+a fifth of the words is replaced, and a longer stretch has such a one within it.
 Hashes of all masked windows of the benchmark are joined with those of every
 document; around each hit the passage is laid over the document word by word, and
 counts if a stretch of at least ``min_words`` agrees in ``min_equal`` of its words.
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 
 from fraudlens.llm.text import batches, lower_bytes, mix, word_hashes
 
-MASKS = ("110100111", "111001011", "101110110")
+MASKS = ("110100111", "111001011", "101110110", "1011110001", "10000011111")
 BLOCK_ITEMS = 20_000
 
 

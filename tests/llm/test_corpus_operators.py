@@ -3,6 +3,7 @@
 import random
 import re
 from collections import Counter
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -21,6 +22,7 @@ from fraudlens.llm import (
     token_counts,
     toxicity,
 )
+from fraudlens.llm.text import word_hashes
 
 WORDS = [a + b + c for a in ("ka", "lo", "mi", "te") for b in ("ran", "sul", "vet") for c in ("", "ing", "o")]
 ODD = [None, "", " \n\t ", "one", "ü" * 40, "same same " * 200, "\x0b".join("abc")]
@@ -148,6 +150,17 @@ def test_benchmark_with_replaced_words(spark, empty):
     assert decontamination.benchmark_overlaps(empty, bench).count() == 0
 
 
+def test_passages_with_a_fifth_of_words_replaced_are_found():
+    for size, replaced in ((13, 2), (15, 3), (16, 3), (18, 3), (20, 4)):
+        words = [f"w{i}" for i in range(size)]
+        passages = decontamination.Passages([7], [" ".join(words)], 13, 0.8)
+        places = list(combinations(range(size), replaced))
+        texts = [" ".join(f"x{i}" if i in gone else w for i, w in enumerate(words)).encode() for gone in places]
+        hashes, sizes = word_hashes(texts)
+        found = passages.found(hashes, np.concatenate(([0], np.cumsum(sizes))))
+        assert len(found) == len(places)
+
+
 def test_near_duplicates_keep_other_texts_under_one_id_or_none(spark):
     # Made-up documents: ids are missing or shared by different texts.
     rows = [(None, prose(1)), (None, prose(2)), (None, prose(2)), (None, prose(3)), (4, prose(3)), (5, prose(3)),
