@@ -22,6 +22,7 @@ from fraudlens.llm import (
     token_counts,
     toxicity,
 )
+from fraudlens.llm.components import connected_components
 from fraudlens.llm.text import word_hashes
 
 WORDS = [a + b + c for a in ("ka", "lo", "mi", "te") for b in ("ran", "sul", "vet") for c in ("", "ing", "o")]
@@ -169,6 +170,12 @@ def test_near_duplicates_keep_other_texts_under_one_id_or_none(spark):
     assert Counter(map(tuple, left)) == Counter([rows[0], rows[1], rows[4], rows[6], rows[7]])
 
 
+def test_components_of_large_ids(spark):
+    top = 2**63 - 1
+    links = spark.createDataFrame([(top - i, top - i - 1) for i in range(5)], "a bigint, b bigint")
+    assert {r.b for r in connected_components(links).collect()} == {top - 5}
+
+
 def test_near_duplicates_match_all_pairs(docs, empty):
     rows = near_duplicates.duplicate_groups(docs).collect()
     assert len(rows) == docs.count()
