@@ -12,6 +12,7 @@ from fraudlens.llm import (
     near_duplicates,
     preference_quality,
     quality_rules,
+    repeated_passages,
     secret_scan,
     surrogates,
     token_counts,
@@ -108,3 +109,9 @@ def pseudonymised_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     key = spark.conf.get("spark.fraudlens.surrogateKey", "unset")
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     return surrogates.replace_personal_data(docs, key)
+
+
+def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words of every document, how many go as repeated passages of 20 words or more, and a digest of those left."""
+    cleaned = repeated_passages.remove_repeated_passages(read_table(spark, tables_dir, "documents"))
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
