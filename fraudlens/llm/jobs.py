@@ -16,6 +16,7 @@ from fraudlens.llm import (
     secret_scan,
     surrogates,
     token_counts,
+    tokenizer_alignment,
     toxicity,
 )
 from fraudlens.session import cut_lineage, read_table
@@ -115,3 +116,10 @@ def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame
     """Words of every document, how many go as repeated passages of 20 words or more, and a digest of those left."""
     cleaned = repeated_passages.remove_repeated_passages(read_table(spark, tables_dir, "documents"))
     return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def aligned_tokenizers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of two vocabularies line up in every document, and how usual its linked pairs are in the corpus."""
+    aligned = tokenizer_alignment.align_documents(read_table(spark, tables_dir, "documents"))
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return tokenizer_alignment.add_link_counts(aligned.withColumn("groups_sha256", digest).drop("groups"))
