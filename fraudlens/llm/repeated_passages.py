@@ -143,10 +143,10 @@ def estimated_repeats(packs: DataFrame, sketch: Sketch, length: int) -> DataFram
                     pa.array(blocks, pa.binary()), pa.array(low, pa.binary())], ["pack", "part", "blocks", "low"])
 
     def merge(table: pa.Table) -> Iterator[np.ndarray]:
-        counts = np.zeros(BLOCK * sketch.blocks, np.int64)
+        counts = np.zeros(BLOCK * sketch.blocks, np.uint32)
         held = list(zip(table["blocks"].to_pylist(), table["low"].to_pylist(), strict=True))
         for blocks, low in held:
-            counts += np.bincount(sketch.decoded(blocks, low), minlength=len(counts))
+            np.add.at(counts, sketch.decoded(blocks, low), np.uint32(1))
         return (counts[sketch.decoded(blocks, low)] > 1 for blocks, low in held)
 
     return _answers(packs.mapInArrow(count, "pack bigint, part bigint, blocks binary, low binary"), merge)
