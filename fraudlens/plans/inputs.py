@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from fraudlens import roles
 from fraudlens.functions import parsing as P
 from fraudlens.operators import dedup, splits
-from fraudlens.session import cut_lineage, folder_state, read_table, spread
+from fraudlens.session import cut_lineage, folder_state, on_release, read_table, spread
 from fraudlens.sources import feed
 
 # Derived tables reused by many jobs (the labelled table and its split) are
@@ -23,11 +23,14 @@ from fraudlens.sources import feed
 _MATERIALISED: dict = {}
 
 
-# Forget what was derived, so the next job derives it anew (for timings).
 def clear_cache() -> None:
+    """Forget what was derived, so the next job derives it anew."""
     _MATERIALISED.clear()
 
 
+on_release(clear_cache)
+
+
 def memo(spark: SparkSession, tables_dir: str, name: str, build):
     """Build an input once per session and state of the tables folder."""
     key = (id(spark), tables_dir, name)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import atexit
 import tempfile
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -72,6 +73,22 @@ def new_output_dir(spark: SparkSession, job: str) -> str:
 _STAGED: list[str] = []
 
 
+# Called when staged tables are removed, by modules that remember some of them.
+_ON_RELEASE: list[Callable[[], None]] = []
+
+
+def on_release(forget: Callable[[], None]) -> None:
+    """Have ``forget`` called whenever staged tables are removed, so that none is read afterwards."""
+    _ON_RELEASE.append(forget)
+
+
+def staged_dir(spark: SparkSession) -> str:
+    """A new folder under the shared one for files that live until ``release_staged`` or the end of the process."""
+    path = new_output_dir(spark, "stage")
+    _STAGED.append(path)
+    return path
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise a DataFrame as a Parquet table in the shared folder and read it
     back, so lost executors do not force a recomputation of its whole lineage.
@@ -81,8 +98,7 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     into the scan. The table lives until ``release_staged`` or the end of the
     process.
     """
-    path = new_output_dir(df.sparkSession, "stage")
-    _STAGED.append(path)
+    path = staged_dir(df.sparkSession)
     df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
@@ -90,8 +106,11 @@ def cut_lineage(df: DataFrame) -> DataFrame:
 def release_staged(spark: SparkSession) -> int:
     """Remove every staged table that this process wrote; call it once their results are written.
 
-    Returns the number of tables removed.
+    Jobs that run afterwards derive what they need anew; DataFrames returned
+    before can't be read any more. Returns the number of tables removed.
     """
+    for forget in _ON_RELEASE:
+        forget()
     removed = 0
     while _STAGED:
         path = spark._jvm.org.apache.hadoop.fs.Path(_STAGED.pop())
