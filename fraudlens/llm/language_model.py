@@ -3,30 +3,25 @@
 Counts come from all training text: each task adds up its own n-grams and Spark
 sums them. Every n-gram seen ``least`` times is kept, so the model grows with the
 corpus. Longer n-grams are only counted where all their parts were kept, as no
-other can be frequent enough. Tasks work out each level in key ranges, which are
-stored in the shared folder and strung together into files part by part, so no
-process holds a level in memory. Spark hands the files to the executors, whose
-tasks map them. Words too rare for level one are looked up in the stored counts by
-a join.
+other can be frequent enough. Tasks work out each level in ranges of contexts and
+write them to the shared folder, where the tasks that score texts map them. So no
+process holds a level in memory, and none passes through the driver. Words too rare
+for level one are looked up in the stored counts by a join.
 """
 
 from __future__ import annotations
 
-import atexit
-import os
-import tempfile
-import uuid
 from collections.abc import Callable, Iterator
-from contextlib import ExitStack
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fraudlens.llm.ngram_trie import KINDS, Trie, joined, local_path, parted
+from fraudlens.llm import elias_fano
+from fraudlens.llm.ngram_trie import Level, Trie, joined, parted, store
 from fraudlens.llm.text import batches, lower_bytes, word_hashes
-from fraudlens.session import cut_lineage
+from fraudlens.session import cut_lineage, staged_dir
 
 # Hash that stands for the end of a text; no word has it but by chance.
 END = np.uint64(0x5EED0FE17DABCDEF)
@@ -78,105 +73,56 @@ def gram_counts(docs: DataFrame, load) -> DataFrame:
     return _summed(docs.select("text").mapInArrow(run, "key bigint, n int"))
 
 
-def _parts(table: DataFrame, names: list[str], build: Callable[[np.ndarray, np.ndarray], tuple]) -> DataFrame:
-    """Parts of a level's arrays, from ``key`` and ``n`` in order of the keys.
-
-    ``build`` gives the arrays of a run of keys. ``first`` is the run's first key
-    and ``size`` the number of entries.
-    """
-
-    def run(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in source:
-            if batch.num_rows:
-                keys, n = (batch.column(c).to_numpy() for c in ("key", "n"))
-                arrays = [np.asarray(a, KINDS[c]) for c, a in zip(names, build(keys, n), strict=True)]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([int(keys[0])]), pa.array([len(arrays[0])]), *[pa.array([a.tobytes()]) for a in arrays]],
-                    ["first", "size", *names])
-
-    ordered = table.select("key", "n").repartitionByRange("key").sortWithinPartitions("key")
-    return cut_lineage(ordered.mapInArrow(run, ", ".join(["first bigint, size bigint", *[f"{c} binary" for c in names]])))
-
-
 class LanguageModel:
-    """Files and totals of a trained model; ``trie()`` opens it in a task."""
-
-    def __init__(self, spark: SparkSession, total: int, distinct: int):
-        self.levels: list[dict[str, str]] = []
-        self.sizes: list[int] = []
-        self.total, self.distinct = total, distinct
-        self._context = spark.sparkContext
-
-    def __getstate__(self):
-        return {k: v for k, v in self.__dict__.items() if k != "_context"}
-
-    def add_level(self, parts: DataFrame) -> None:
-        """Add a level whose parts follow each other in order of their first keys."""
-        starts, size = {}, 0
-        for row in sorted(parts.select("first", "size").collect()):
-            starts[row["first"]] = size
-            size += row["size"]
-        self.levels.append({})
-        self.sizes.append(size)
-        self._write(parts, starts.__getitem__)
-
-    def add_backoff(self, parts: DataFrame) -> None:
-        """Add the back-off weights of the last level, whose parts begin at the places that are their first keys."""
-        self._write(parts, lambda first: first)
-
-    def _write(self, parts: DataFrame, start: Callable[[int], int]) -> None:
-        """Write arrays to files, one part at a time, and hand them to all executors; the files go when the process ends."""
-        names = {c: f"level-{len(self.levels)}-{c}-{uuid.uuid4().hex}" for c in parts.columns[2:]}
-        paths = {c: os.path.abspath(os.path.join(tempfile.gettempdir(), name)) for c, name in names.items()}
-        for path in paths.values():
-            atexit.register(lambda path=path: os.path.exists(path) and os.remove(path))
-        with ExitStack() as stack:
-            files = {c: stack.enter_context(open(path, "wb")) for c, path in paths.items()}
-            for c, f in files.items():
-                f.truncate(self.sizes[-1] * np.dtype(KINDS[c]).itemsize)  # what no part covers is 0
-            for row in parts.toLocalIterator():
-                for c, f in files.items():
-                    f.seek(start(row["first"]) * np.dtype(KINDS[c]).itemsize)
-                    f.write(row[c])
-        for path in paths.values():
-            self._context.addFile(path)
-        self.levels[-1] |= names
-
-    def trie(self) -> Trie:
-        return Trie([{c: local_path(n) for c, n in level.items()} for level in self.levels], self.total, self.distinct)
-
+    """Totals and files of a trained model; ``trie()`` opens it in a task."""
 
-def _backoff(grams: DataFrame, model: LanguageModel) -> DataFrame:
-    """What the n-grams' discounted counts leave over of each context, as a logarithm; 0 for places between."""
-    level, opened = len(model.levels) - 1, []
+    def __init__(self, total: int, distinct: int, folder: str):
+        self.levels: list[Level] = []
+        self.total, self.distinct, self.folder = total, distinct, folder
 
-    def build(context: np.ndarray, used: np.ndarray) -> tuple[np.ndarray]:
-        if not opened:
-            opened.append(model.trie())
-        rest = np.clip(1 - used / opened[0].levels[level]["counts"][context], 1e-10, 1)
-        out = np.zeros(context[-1] - context[0] + 1)
-        out[context - context[0]] = np.log10(rest)
-        return (out,)
+    def trie(self) -> Trie:
+        return Trie(self.levels, self.total, self.distinct)
 
-    context = F.shiftrightunsigned("key", 32).alias("key")
-    return _parts(grams.groupBy(context).agg(F.sum(F.col("n") - F.lit(DISCOUNT)).alias("n")), ["backoff"], build)
 
+def _add_level(model: LanguageModel, table: DataFrame, build: Callable[[np.ndarray, np.ndarray], dict[str, np.ndarray]]) -> None:
+    """Add a level from ``order``, ``key`` and ``n``: each range of ``order`` becomes a shard that its task builds and writes.
 
-def _entries(grams: DataFrame, model: LanguageModel, last: bool) -> DataFrame:
-    """Keys and probabilities of the n-grams one word longer than the model's, and counts if longer ones follow."""
-    level, opened = len(model.levels), []
+    Of a task that runs twice, only the file of the attempt that Spark accepts is
+    used. The driver gets one short row a shard.
+    """
+    folder = model.folder
 
-    def build(keys: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, ...]:
-        if not opened:
-            opened.append(model.trie())
-        trie, (context, word) = opened[0], parted(keys)
-        before = trie.levels[level - 1]
+    def run(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = [[batch.column(c).to_numpy() for c in ("order", "key", "n")] for batch in source if batch.num_rows]
+        if held:
+            order, keys, n = map(np.concatenate, zip(*held, strict=True))
+            stored = store(folder, build(keys, n))
+            yield pa.RecordBatch.from_arrays([pa.array([int(order[0])]), pa.array([len(keys)]), pa.array([stored])],
+                                             ["first", "size", "stored"])
+
+    shards = table.select("order", "key", "n").repartitionByRange("order").sortWithinPartitions("key")
+    model.levels.append(Level(sorted(map(tuple, shards.mapInArrow(run, "first bigint, size bigint, stored string").collect()))))
+
+
+def _successors(model: LanguageModel, last: bool) -> Callable[[np.ndarray, np.ndarray], dict[str, np.ndarray]]:
+    """Builds a shard of n-grams one word longer than the model's from their keys and counts."""
+    level = len(model.levels)
+
+    def build(keys: np.ndarray, n: np.ndarray) -> dict[str, np.ndarray]:
+        trie, (context, word) = model.trie(), parted(keys)
+        first = int(context[0])
+        begins = np.searchsorted(context, np.arange(first, int(context[-1]) + 2))
+        contexts, which = np.unique(context, return_inverse=True)
+        seen = trie.levels[level - 1].value("counts", contexts)
+        rest = np.log10(np.clip(1 - np.bincount(which, n - DISCOUNT) / seen, 1e-10, 1))
+        backoff = np.zeros(len(begins) - 1, "<f2")
+        backoff[contexts - first] = rest
         shorter = trie.probs(level - 1, trie.shorter(level, context, word))
-        own = (n - DISCOUNT) / before["counts"][context]
-        mixed = np.log10(own + 10.0 ** (before["backoff"][context].astype(float) + shorter))
-        return (keys, mixed) if last else (keys, mixed, n)
+        mixed = np.log10((n - DISCOUNT) / seen[which] + 10.0 ** (rest[which] + shorter))
+        out = elias_fano.encode(begins) | {"words": word.astype("<u4"), "probs": mixed.astype("<f2"), "backoff": backoff}
+        return out if last else out | {"counts": n.astype("<i8" if n.max() >> 32 else "<u4")}
 
-    return _parts(grams, ["keys", "probs"] if last else ["keys", "probs", "counts"], build)
+    return build
 
 
 def train(docs: DataFrame, order: int = 3, least: int = 2) -> tuple[LanguageModel, DataFrame]:
@@ -187,12 +133,12 @@ def train(docs: DataFrame, order: int = 3, least: int = 2) -> tuple[LanguageMode
     """
     counts = cut_lineage(word_counts(docs))
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
-    model = LanguageModel(docs.sparkSession, total, distinct)
-    model.add_level(_parts(counts.where(F.col("n") >= least), ["keys", "counts"], lambda keys, n: (keys, n)))
+    model = LanguageModel(total, distinct, staged_dir(docs.sparkSession))
+    _add_level(model, counts.where(F.col("n") >= least).withColumn("order", F.col("key")),
+               lambda keys, n: {"hashes": keys, "counts": n.astype("<i8" if n.max() >> 32 else "<u4")})
     for level in range(1, order):
-        grams = cut_lineage(gram_counts(docs, model.trie).where(F.col("n") >= least))
-        model.add_backoff(_backoff(grams, model))
-        model.add_level(_entries(grams, model, level == order - 1))
+        grams = gram_counts(docs, model.trie).where(F.col("n") >= least)
+        _add_level(model, grams.withColumn("order", F.shiftrightunsigned("key", 32)), _successors(model, level == order - 1))
     return model, counts
 
 
