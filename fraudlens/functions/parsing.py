@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 _EDGE_SPACE = r"^[ \t\r\n]+|[ \t\r\n]+$"
 _INTEGRAL = r"^[+-]?[0-9]+(\.0*)?$"
 _DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+_PLAIN_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 _TS_SECONDS = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})$"
 _TS_MINUTES = r"^([0-9]{4})/([0-9]{2})/([0-9]{2}) ([0-9]{2}):([0-9]{2})$"
 _DAY = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})$"
@@ -78,12 +79,15 @@ def integer(c, to: str = "bigint") -> Column:
 
 
 def number(c, to: str = "double") -> Column:
-    """Decimal number from text; ``N/A``, empty, comma decimals, NaN and infinities give null."""
+    """Decimal number from text; ``N/A``, empty, comma decimals, NaN and infinities give null.
+
+    An exponent is only read into a double, not into a decimal type.
+    """
     s = strip(c)
     parsed = s.try_cast(to)
     if to == "double":
         parsed = F.when(F.isnan(parsed) | (F.abs(parsed) == float("inf")), F.lit(None)).otherwise(parsed)
-    return F.when(s.rlike(_DECIMAL), parsed).otherwise(F.lit(None).cast(to))
+    return F.when(s.rlike(_DECIMAL if to == "double" else _PLAIN_DECIMAL), parsed).otherwise(F.lit(None).cast(to))
 
 
 def flag_label(c) -> Column:

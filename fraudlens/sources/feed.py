@@ -169,6 +169,17 @@ def type_cases(raw: DataFrame, dictionary: DataFrame | None = None) -> DataFrame
     return raw.select(*typed_projection(raw, types))
 
 
+# Columns that the sending system holds as real timestamps; JSON has them as ISO text.
+SYSTEM_TIMESTAMPS = ("ingested_at",)
+
+
+def with_iso_timestamps(raw: DataFrame) -> DataFrame:
+    """A feed read from JSON with its system timestamps as zone-less timestamps; other text in them is null."""
+    found = {f.name for f in raw.schema.fields if f.dataType == T.StringType()} & {*SYSTEM_TIMESTAMPS}
+    return raw.withColumns({c: F.when(F.col(c).rlike(r"^\d{4}-\d{2}-\d{2}T[0-9:.]+$"), F.col(c).try_cast("timestamp_ntz"))
+                            for c in found}) if found else raw
+
+
 def split_quarantine(typed: DataFrame, key: str = roles.KEY) -> tuple[DataFrame, DataFrame]:
     """Rows with a transaction key, and the rows set aside because theirs is null."""
     return typed.where(F.col(key).isNotNull()), typed.where(F.col(key).isNull())
