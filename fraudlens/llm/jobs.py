@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -104,10 +106,10 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
 def pseudonymised_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents with personal data replaced by surrogates.
 
-    The key comes from the setting ``spark.fraudlens.surrogateKey``; keep it
-    secret where the result is shared.
+    The key comes from the setting ``spark.fraudlens.surrogateKey``; keep it secret.
+    Without it a random one is drawn, and no two runs give the same surrogates.
     """
-    key = spark.conf.get("spark.fraudlens.surrogateKey", "unset")
+    key = spark.conf.get("spark.fraudlens.surrogateKey", None) or secrets.token_hex(32)
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     return surrogates.replace_personal_data(docs, key)
 

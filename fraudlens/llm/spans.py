@@ -17,12 +17,14 @@ from fraudlens.llm.text import let
 SPAN = "array<struct<start:int,end:int,kind:string,value:string>>"
 
 
-def match_spans(text: Column, kind: str, pattern: str, hint: str | None = None,
+def match_spans(text: Column, kind: str, pattern: str | Column, hint: str | None = None,
                 keep: Callable[[Column], Column] | None = None) -> Column:
     """All leftmost matches of ``pattern`` that don't overlap, as spans; ``keep`` drops matches afterwards.
 
-    ``hint`` is a quicker pattern that every text with a match contains.
+    ``pattern`` may differ from row to row. ``hint`` is a quicker pattern that every
+    text with a match contains.
     """
+    pattern = F.lit(pattern) if isinstance(pattern, str) else pattern
 
     def placed(found: Column) -> Column:
         between = F.split(text, pattern)
@@ -38,11 +40,11 @@ def match_spans(text: Column, kind: str, pattern: str, hint: str | None = None,
                            lambda m, b: F.struct(m.alias("m"), b.alias("b")))
         return F.aggregate(pairs, start, add, lambda a: a["spans"])
 
-    found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
+    found = F.regexp_extract_all(text, pattern, F.lit(0))
     spans = let(found, lambda f: F.when(F.size(f) == 0, F.array().cast(SPAN)).otherwise(placed(f)))
     if keep is not None:
         spans = F.filter(spans, lambda s: keep(s["value"]))
-    return F.when(text.rlike(hint or pattern), spans).otherwise(F.array().cast(SPAN))
+    return F.when(text.rlike(hint) if hint else F.rlike(text, pattern), spans).otherwise(F.array().cast(SPAN))
 
 
 def apart(spans: Column) -> Column:
