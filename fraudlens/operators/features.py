@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fraudlens import roles
+from fraudlens.session import cut_lineage
 
 
 def time_features(df: DataFrame, date_col: str = roles.TRX_DATE, hour_col: str = roles.TRX_HOUR,
@@ -119,27 +120,40 @@ def attach_entity_stats(df: DataFrame, stats: DataFrame, key: str = roles.KEY, s
     )
 
 
+# An entity value is hot if it holds more than one in so many rows; fewer than this many values of an entity are.
+HOT_PARTS = 512
+
+
 def entity_feature_table(df: DataFrame, key: str = roles.KEY, split: str = "split", label: str = roles.LABEL,
                          entities: Sequence[str] = roles.ENTITIES) -> DataFrame:
     """Wide per-transaction table: E_freq, E_fraud_count, E_total_count, E_fraud_rate for each entity.
 
-    Statistics are fitted on the train split and applied to every split.
+    Statistics are fitted on the train split and applied to every split. One
+    aggregate counts each entity value by split. The few hot values, whose number
+    is bounded, are broadcast, so their rows stay where they are; all others are
+    joined by value.
     """
+    names = [r[0] for r in df.select(split).distinct().collect()]  # as many as there are splits
     long = entity_long(df, [key, split, label], entities)
-    counts = long.groupBy(split, "entity", "value").agg(F.count(F.lit(1)).alias("freq"))
-    stats = entity_fraud_stats(df.where(F.col(split) == "train"), label, entities)
-    joined = _null_safe_join(long, counts, [split, "entity", "value"], "left")
-    joined = _null_safe_join(joined, stats, ["entity", "value"], "left")
-    wide = joined.groupBy(key, split, label).pivot("entity", list(entities)).agg(
-        F.first("freq").alias("freq"),
-        F.first(F.coalesce("fraud_count", F.lit(0)).cast("bigint")).alias("fraud_count"),
-        F.first(F.coalesce("total_count", F.lit(0)).cast("bigint")).alias("total_count"),
-        F.first(F.coalesce("fraud_rate", F.lit(0.0)).cast("double")).alias("fraud_rate"),
-    )
-    ordered = [key, split, label]
-    for e in entities:
-        ordered += [f"{e}_freq", f"{e}_fraud_count", f"{e}_total_count", f"{e}_fraud_rate"]
-    return wide.select(*ordered)
+    in_train = F.coalesce(F.col(split) == "train", F.lit(False))
+    stats = cut_lineage(long.groupBy("entity", "value").agg(
+        F.count(F.lit(1)).alias("rows"), F.count_if(in_train).alias("total_count"),
+        F.coalesce(F.sum(F.when(in_train, F.col(label))), F.lit(0)).cast("bigint").alias("fraud_count"),
+        *[F.count_if(F.col(split).eqNullSafe(F.lit(name))).alias(f"freq_{i}") for i, name in enumerate(names)]))
+    rows = (stats.agg(F.sum("rows")).first()[0] or 0) / max(len(entities), 1)
+    is_hot = F.col("rows") * HOT_PARTS > F.lit(float(rows))
+    hot, others = F.broadcast(stats.where(is_hot)), stats.where(~is_hot)
+    # A row's value is either hot or not: each join finds the rows that the other leaves.
+    marked = _null_safe_join(long, hot.select("entity", "value", F.lit(True).alias("is_hot")), ["entity", "value"], "left")
+    joined = _null_safe_join(marked.where("is_hot"), hot, ["entity", "value"], "inner").unionByName(
+        _null_safe_join(marked.where("is_hot is null"), others, ["entity", "value"], "inner"))
+    freq = F.coalesce(*[F.when(F.col(split).eqNullSafe(F.lit(name)), F.col(f"freq_{i}")) for i, name in enumerate(names)]) \
+        if names else F.lit(0)
+    rate = F.coalesce(F.try_divide(F.col("fraud_count").cast("double"), F.col("total_count")), F.lit(0.0))
+    found = {"freq": freq, "fraud_count": F.col("fraud_count"), "total_count": F.col("total_count"), "fraud_rate": rate}
+    # One row an entity and transaction; each output column picks its own.
+    return joined.groupBy(key, split, label).agg(*[
+        F.max(F.when(F.col("entity") == e, value)).alias(f"{e}_{name}") for e in entities for name, value in found.items()])
 
 
 def customer_profile(df: DataFrame, label: str = roles.LABEL, ts: str = "trx_dt") -> DataFrame:

@@ -1,5 +1,6 @@
 import datetime as dt
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from fraudlens.operators import encoding, features
@@ -80,3 +81,23 @@ def test_encoder_handles_unseen_and_case(spark):
     vec = row["features"].toArray()
     assert vec[names.index("x")] == 19.5
     assert sum(vec[names.index(n)] for n in names if n.startswith("seg_")) == 0.0
+
+
+def test_entity_features_with_a_hot_customer(spark, monkeypatch):
+    """One customer owns half of all rows; the table equals a plain count for every transaction."""
+    rng = np.random.default_rng(8)
+    rows = [(f"T{i:04d}", ["train", "train", "validation", "test"][i % 4], int(rng.random() < 0.2),
+             "hot" if i % 2 else [None, *map(str, range(40))][rng.integers(41)], str(rng.integers(9))) for i in range(800)]
+    df = spark.createDataFrame(rows, "correlative_no string, split string, label int, customer_no string, device_hash_no string")
+    monkeypatch.setattr(features, "HOT_PARTS", 4)  # only that customer is hot
+    got = {r.correlative_no: r for r in features.entity_feature_table(df, entities=("customer_no", "device_hash_no")).collect()}
+    assert len(got) == 800
+    for key, split, label, *values in rows:
+        r = got[key]
+        assert (r.split, r.label) == (split, label)
+        for place, entity in ((3, "customer_no"), (4, "device_hash_no")):
+            same = [x for x in rows if x[place] == values[place - 3]]
+            train = [x[2] for x in same if x[1] == "train"]
+            assert r[f"{entity}_freq"] == sum(x[1] == split for x in same)
+            assert (r[f"{entity}_total_count"], r[f"{entity}_fraud_count"]) == (len(train), sum(train))
+            assert r[f"{entity}_fraud_rate"] == (sum(train) / len(train) if train else 0)
