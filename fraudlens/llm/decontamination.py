@@ -6,7 +6,8 @@ a fifth of the words is replaced, and a longer stretch has such a one within it.
 Hashes of all masked windows of the benchmark are joined with those of every
 document; around each hit the passage is laid over the document word by word, and
 counts if a stretch of at least ``min_words`` agrees in ``min_equal`` of its words.
-The benchmark goes to the tasks in blocks of bounded size; documents are never
+Items of fewer than 13 words are cut into one piece more than words may be replaced, so
+one piece is always whole; such pieces are looked for in the same way. The benchmark goes to the tasks in blocks of bounded size; documents are never
 shuffled.
 """
 
@@ -25,6 +26,14 @@ from fraudlens.llm.text import batches, lower_bytes, mix, word_hashes
 
 MASKS = ("110100111", "111001011", "101110110", "1011110001", "10000011111")
 BLOCK_ITEMS = 20_000
+# Shorter items are phrases that any text may hold.
+LEAST_WORDS = 5
+
+
+def pieces(size: int, min_equal: float) -> list[tuple[int, int]]:
+    """Begin and length of the pieces of a short item, one of which survives all replacements that the rule allows."""
+    cuts = np.linspace(0, size, int(size * (1 - min_equal) + 1e-9) + 2).astype(int).tolist()
+    return [(a, b - a) for a, b in zip(cuts, cuts[1:], strict=False)]
 
 
 def seeds(words: np.ndarray, mask: str) -> np.ndarray:
@@ -53,17 +62,25 @@ class Passages:
         self.words, sizes = word_hashes([lower_bytes(t) for t in texts])
         self.first = np.concatenate(([0], np.cumsum(sizes)))
         self.owner = np.repeat(np.arange(len(ids)), sizes)
-        self.tables = []
+        self.tables: list[tuple[str, np.ndarray, np.ndarray]] = []
         for mask in MASKS:
             hashes = seeds(self.words, mask)
             own = np.flatnonzero(self.owner[:len(hashes)] == self.owner[len(mask) - 1:]) if len(hashes) else np.zeros(0, int)
             order = own[np.argsort(hashes[own], kind="stable")]
-            self.tables.append((hashes[order], order))
+            self.tables.append((mask, hashes[order], order))
+        short: dict[int, list[int]] = {}
+        for first, size in zip(self.first.tolist(), sizes.tolist(), strict=False):
+            for at, length in pieces(size, min_equal) if LEAST_WORDS <= size < min_words else ():
+                short.setdefault(length, []).append(first + at)
+        for length, places in short.items():
+            hashes = seeds(self.words, "1" * length)[places]
+            order = np.argsort(hashes, kind="stable")
+            self.tables.append(("1" * length, hashes[order], np.array(places)[order]))
 
     def found(self, words: np.ndarray, doc_first: np.ndarray) -> list[tuple[int, int]]:
         """(document, item) pairs among documents whose words stand one after the other."""
         hits = []
-        for mask, (hashes, places) in zip(MASKS, self.tables, strict=True):
+        for mask, hashes, places in self.tables:
             own = seeds(words, mask)
             low, high = np.searchsorted(hashes, own), np.searchsorted(hashes, own, side="right")
             at = np.flatnonzero(high > low)
@@ -91,9 +108,15 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, min_words: int = 1
     """``doc_id``, ``contaminated`` and ``items`` (ids of the benchmark passages found) of every document.
 
     Case of A-Z doesn't count. Null texts have no overlap; repeated rows of a
-    document give repeated rows. Benchmark items of fewer than nine words are
-    phrases that any text may hold and are not looked for.
+    document give repeated rows. Benchmark items of fewer than ``LEAST_WORDS``
+    words are phrases that any text may hold and are not looked for.
     """
+    found = _found(docs, benchmark, min_words, min_equal)
+    return found.select("doc_id", (F.size("items") > 0).alias("contaminated"), "items")
+
+
+def _found(docs: DataFrame, benchmark: DataFrame, min_words: int = 13, min_equal: float = 0.8) -> DataFrame:
+    """``doc_id``, ``row`` (a hash of the text) and ``items`` of every document."""
     benchmark = benchmark.select("item_id", "text").where("item_id is not null")
     blocks = max(1, math.ceil(benchmark.count() / BLOCK_ITEMS))
 
@@ -115,7 +138,7 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, min_words: int = 1
                     [batch.column("doc_id"), batch.column("row"), pa.array(map(sorted, items), pa.list_(pa.int64()))],
                     ["doc_id", "row", "items"])
 
-        keyed = docs.select("doc_id", F.xxhash64("doc_id", "text").alias("row"), "text")
+        keyed = docs.select("doc_id", F.xxhash64("text").alias("row"), "text")
         return keyed.mapInArrow(run, "doc_id bigint, row bigint, items array<bigint>")
 
     found = [one(b) for b in range(blocks)]
@@ -123,10 +146,13 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, min_words: int = 1
         every = reduce(DataFrame.unionByName, found[1:], found[0])
         hits = every.where(F.size("items") > 0).groupBy("row").agg(F.sort_array(F.flatten(F.collect_set("items"))).alias("_items"))
         found = [found[0].drop("items").join(hits, "row", "left").withColumn("items", F.coalesce("_items", F.array()))]
-    return found[0].select("doc_id", (F.size("items") > 0).alias("contaminated"), "items")
+    return found[0]
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """Documents without any benchmark passage; their columns stay as they are."""
-    gone = benchmark_overlaps(docs, benchmark).where("contaminated").select(F.col("doc_id").alias("_gone")).distinct()
-    return docs.join(gone, docs["doc_id"] == gone["_gone"], "left_anti")
+    """Documents without any benchmark passage; their columns stay as they are.
+
+    Each row is judged by its own text, whatever other rows have its id or none.
+    """
+    gone = _found(docs, benchmark).where(F.size("items") > 0).select(F.col("row").alias("_gone")).distinct()
+    return docs.join(gone, F.xxhash64(docs["text"]) == gone["_gone"], "left_anti")

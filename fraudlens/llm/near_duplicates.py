@@ -221,7 +221,7 @@ def drop_near_duplicates(docs: DataFrame, shingle: int = 4, distance: int = 4) -
     smallest hash of its row. A document without an id only stays if its group has
     none with one. Documents of different texts stay apart whatever their ids.
     """
-    keyed = docs.withColumn("_key", F.xxhash64(*docs.columns))
+    keyed = docs.select("doc_id", "text", F.struct("*").alias("document"), F.xxhash64(*docs.columns).alias("_key"))
     prints = cut_lineage(fingerprints(keyed, shingle, ("_key",)))
     order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "_key")
     groups = cut_lineage(prints.groupBy("bits").agg(F.min(order).alias("least")).withColumn("first", F.col("bits")))
@@ -230,4 +230,4 @@ def drop_near_duplicates(docs: DataFrame, shingle: int = 4, distance: int = 4) -
         F.coalesce("b", "bits").alias("component_id")).agg(F.min("least").alias("least")).select(
         F.col("least._key").alias("_kept"))
     left = keyed.join(kept.hint("merge"), keyed["_key"] == kept["_kept"], "left_semi")
-    return left.dropDuplicates(["_key"]).drop("_key")
+    return left.dropDuplicates(["_key"]).select("document.*")

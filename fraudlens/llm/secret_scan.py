@@ -155,11 +155,12 @@ def scan(docs: DataFrame, false_share: float = FALSE_SHARE) -> DataFrame:
 
 def redact(docs: DataFrame, false_share: float = FALSE_SHARE, mark: str = "[SECRET]") -> DataFrame:
     """Documents with every secret replaced by ``mark``; all other columns and texts stay as they are."""
-    text = F.coalesce(F.col("text"), F.lit(""))
-    found = docs.withColumn("_known", known_spans(text))
-    found = found.withColumn("_candidates", candidate_spans(text, F.col("_known")))
-    cuts = length_cuts(found.select(F.col("_candidates").alias("candidates")), false_share)
-    found = found.withColumn("_spans", _accepted(F.col("_known"), F.col("_candidates"), cuts))
-    clean = F.when(F.size("_spans") == 0, F.col("text")).otherwise(
-        replace_spans(F.col("text"), F.col("_spans"), lambda s: F.lit(mark)))
-    return found.withColumn("text", clean).select(*docs.columns)
+    text = F.coalesce(F.col("document.text"), F.lit(""))
+    # Inside a struct, the documents' own columns can't clash with those added here.
+    found = docs.select(F.struct("*").alias("document")).withColumn("known", known_spans(text))
+    found = found.withColumn("candidates", candidate_spans(text, F.col("known")))
+    cuts = length_cuts(found, false_share)
+    found = found.withColumn("spans", _accepted(F.col("known"), F.col("candidates"), cuts))
+    clean = F.when(F.size("spans") == 0, F.col("document.text")).otherwise(
+        replace_spans(F.col("document.text"), F.col("spans"), lambda s: F.lit(mark)))
+    return found.select(*[(clean if c == "text" else F.col("document").getField(c)).alias(c) for c in docs.columns])
