@@ -1,8 +1,13 @@
 """Turn raw documents into a training mix, stage by stage.
 
 Each stage takes ``(spark, docs, tables_dir)`` and returns the documents that it
-keeps, with the columns of ``docs``; the last one adds how much of each document
-the mix takes. Every stage's result is written and read back before the next.
+keeps, with the columns of ``docs``; the last one adds ``size``, ``source_size``,
+``target`` and ``taken``, how much of each document the mix takes. Every stage's
+result is written and read back before the next.
+
+Null and empty texts fail the quality rules, so none gets further. Of rows repeated
+in full one stays, as of all near duplicates. Rows without an id or with one that
+others share are judged by their own texts. An empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -16,8 +21,9 @@ from fraudlens.session import cut_lineage, read_table
 
 def quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that fail the quality rules."""
-    judged = quality_rules.judge(docs, jobs.trusted_documents(spark, tables_dir))
-    return judged.where("kept").select(*docs.columns)
+    # The verdict's columns may be named like some of the documents' own.
+    whole = docs.select("doc_id", "text", F.struct("*").alias("document"))
+    return quality_rules.judge(whole, jobs.trusted_documents(spark, tables_dir)).where("kept").select("document.*")
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
