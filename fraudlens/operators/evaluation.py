@@ -287,3 +287,44 @@ def best_by(report: DataFrame, metric: str, name: str = "model_name") -> DataFra
     w = Window.orderBy(F.col(metric).desc_nulls_last(), F.col(name).asc())
     # A report has one row per model: ordering it whole is fine.
     return report.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1).drop("_r")
+
+
+def compare_models(scored: DataFrame, model: str = "model_name", key: str = roles.KEY, label: str = roles.LABEL) -> DataFrame:
+    """Whether one model ranks positives better than another, on the rows that both scored.
+
+    A row's win share is the share of the other class that its score orders rightly
+    against it, ties counting half. The two models' win shares of the same row are
+    compared, so the error takes into account that both saw the same rows (DeLong).
+    One row per pair of models; the rows grow with the number of pairs.
+    """
+    left = scored.select(F.col(model).alias("model_a"), key, label, F.col("score").alias("score_a"))
+    right = scored.select(F.col(model).alias("model_b"), key, F.col("score").alias("score_b"))
+    both = left.join(right, key).where("model_a < model_b")
+    pair = ["model_a", "model_b"]
+    sides = F.explode(F.array(F.struct(F.lit(-1).alias("side"), F.col("score_a").alias("score")),
+                              F.struct(F.lit(1).alias("side"), F.col("score_b").alias("score")))).alias("s")
+    long = both.select(*pair, key, label, sides).select(*pair, key, label, "s.*")
+    curve = curve_table(long, (*pair, "side"), label).withColumnRenamed("threshold", "score")
+    shares = curve.select(
+        *pair, "side", "score",
+        F.try_divide(F.col("N") - F.col("fp") + F.col("neg_at") / 2, F.col("N")).alias("positive_wins"),
+        F.try_divide(F.col("tp") - F.col("pos_at") / 2, F.col("P")).alias("negative_wins"))
+    is_positive = F.col(label) == 1
+    wins = long.join(shares, [*pair, "side", "score"]).withColumn(
+        "wins", F.when(is_positive, F.col("positive_wins")).otherwise(F.col("negative_wins")))
+    own = lambda side: F.max(F.when(F.col("side") == side, F.col("wins")))
+    rows = wins.groupBy(*pair, key, label).agg(own(-1).alias("a"), own(1).alias("b")).withColumn("d", F.col("b") - F.col("a"))
+    part = lambda value, positive: F.when(is_positive if positive else ~is_positive, value)
+    out = rows.groupBy(*pair).agg(
+        F.count(F.lit(1)).alias("rows"), F.count_if(is_positive).alias("positives"),
+        F.avg(part(F.col("a"), True)).alias("roc_auc_a"), F.avg(part(F.col("b"), True)).alias("roc_auc_b"),
+        F.var_samp(part(F.col("d"), True)).alias("_vp"), F.var_samp(part(F.col("d"), False)).alias("_vn"))
+    negatives = F.col("rows") - F.col("positives")
+    error = F.when((F.col("positives") > 1) & (negatives > 1), F.sqrt(
+        F.try_divide(F.col("_vp"), F.col("positives")) + F.try_divide(F.col("_vn"), negatives)))
+    out = out.withColumn("difference", F.col("roc_auc_b") - F.col("roc_auc_a")).withColumn("standard_error", error)
+    out = out.withColumns({"lower_95": F.col("difference") - 1.96 * F.col("standard_error"),
+                           "upper_95": F.col("difference") + 1.96 * F.col("standard_error")})
+    better = F.when(F.col("lower_95") > 0, F.col("model_b")).when(F.col("upper_95") < 0, F.col("model_a"))
+    return out.select(*pair, "rows", "positives", "roc_auc_a", "roc_auc_b", "difference", "standard_error", "lower_95",
+                      "upper_95", better.alias("better"))
