@@ -70,3 +70,16 @@ def test_upsert_survives_restart(spark):
     assert got["T1"]["fraud_ind"] == "1" and got["T1"]["versions"] == 2
     assert got["T2"]["versions"] == 2 and got["T3"]["versions"] == 1
     assert spark.read.parquet(f"{out}/quarantine").count() == 1
+
+
+def test_upsert_takes_many_small_files_at_once(spark):
+    src = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    rows = _feed_rows()
+    for i in range(5):
+        _write_feed(spark, src, rows, i, [i + 1])
+    got = jobs.incremental_upsert(spark, f"{src}/part*", out, spark.createDataFrame(rows, SCHEMA).schema)
+    assert {r["correlative_no"]: r["versions"] for r in got.collect()} == {"T1": 2, "T2": 2, "T3": 1}
+    stored = spark.read.parquet(f"{out}/target").where("v >= 0").select("v", "bucket", F.input_file_name().alias("file"))
+    assert stored.select("v").distinct().count() == 1
+    assert stored.select("file").distinct().count() == stored.select("bucket").distinct().count()
