@@ -83,3 +83,28 @@ def test_upsert_takes_many_small_files_at_once(spark):
     stored = spark.read.parquet(f"{out}/target").where("v >= 0").select("v", "bucket", F.input_file_name().alias("file"))
     assert stored.select("v").distinct().count() == 1
     assert stored.select("file").distinct().count() == stored.select("bucket").distinct().count()
+
+
+def test_alerts_read_a_batch_once_for_each_output(spark):
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(value):
+        read.add(1)
+        return value
+
+    # Made-up deliveries and parties.
+    rows = [(i, f"T{i}", dt.datetime(2024, 1, 1, i), "10", "3", "C1", "V1", f"I{i % 2}", "D1") for i in range(8)]
+    batch = spark.createDataFrame(rows, "rt_frd_jump_key long, correlative_no string, ingested_at timestamp_ntz, trx_total_amt string, "
+                                        "trx_hour string, customer_no string, device_hash_no string, connection_ip_no string, "
+                                        "destination_account_no string")
+    customers = spark.createDataFrame([("C1", "CL", "X")], "customer_no string, home_country_cd string, customer_segment_name string")
+    destinations = spark.createDataFrame([("D1", "PE", 0.5)],
+                                         "destination_account_no string, dst_country_cd string, dst_risk_rating double")
+    spark.createDataFrame([], "correlative_no string").write.parquet(f"{out}/alerts/batch=-1")
+    spark.createDataFrame([], "customer_no string, entity string, value string").write.parquet(f"{out}/state/batch=-1")
+    jobs.alert_batch(spark, out, customers, destinations)(batch.withColumn("customer_no", counted("customer_no")), 0)
+    found = spark.read.parquet(f"{out}/alerts/batch=0").orderBy("correlative_no").collect()
+    assert [(r.new_device, r.new_ip) for r in found] == [(1, 1), (0, 1)] + [(0, 0)] * 6
+    assert read.value <= 2 * len(rows)
